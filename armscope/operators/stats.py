@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from armscope.functions import distributions
@@ -36,19 +37,19 @@ MOMENT_COLUMNS = ["control_n", "exp_n", "control_mean", "exp_mean", "control_var
 STAT_COLUMNS = ["relative_difference", "pooled_sd", "effect_size", "t_statistic", "df", "p_value", "power"]
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _welch_p(t: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series([None if pd.isna(a) or pd.isna(b) else t_two_sided_p(float(a), float(b))
                       for a, b in zip(t, df)], dtype="float64")
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _power(d: pd.Series, n1: pd.Series, n2: pd.Series, alpha: pd.Series) -> pd.Series:
     return pd.Series([None if pd.isna(e) else t_test_power(float(e), float(a), float(b), float(al))
                       for e, a, b, al in zip(d, n1, n2, alpha)], dtype="float64")
 
 
-@pandas_udf("long")
+@pandas_udf(T.LongType())
 def _days_for_power(d: pd.Series, target: pd.Series, alpha: pd.Series) -> pd.Series:
     return pd.Series([None if pd.isna(e) else days_for_power(float(e), float(t), float(a))
                       for e, t, a in zip(d, target, alpha)], dtype="Int64")
