@@ -283,11 +283,12 @@ def late_row_rate_refresh(spark: SparkSession, root: str, experiment_id: str = D
     s, i = _t(spark, root, "sessions"), _t(spark, root, "interactions")
     early = refresh.arrived_by(cutoff_ms)
     out = results.work_folder(spark, "late_row_refresh")
-    results.publish_version(metrics.daily_rates(s.where(early), i.where(early), exp), out, 1)
-    published = results.read_latest(spark, out)
+    first = metrics.daily_rates(s.where(early), i.where(early), exp)
+    results.publish_version(first, out, 1)
+    published = results.read_latest(spark, out, first.schema)
     merged = refresh.refresh_rates(published, s, i, s.where(~early), i.where(~early), exp)
     results.publish_version(merged, out, results.latest_version(spark, out) + 1)
-    return results.read_latest(spark, out).select(*RATE_VIEW)
+    return results.read_latest(spark, out, first.schema).select(*RATE_VIEW)
 
 
 # --- reports -----------------------------------------------------------------

@@ -28,6 +28,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,23 +67,32 @@ def publish_partitioned(df: DataFrame, path: str, partition_by=("experiment_id",
 
 
 def publish_version(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as version ``version`` of the table at ``path`` (a new ``version`` partition)."""
+    """Write ``df`` as version ``version`` of the table at ``path``.
+
+    The rows go into a new ``version`` partition; then the version number is
+    appended to ``<path>/_versions`` (a folder the Parquet reader skips).  A
+    version counts as committed only once that record exists, so an empty
+    version is still a version, and a write that died midway is never read.
+    """
     publish_partitioned(df.withColumn("version", F.lit(int(version))), path, ("version",))
+    (df.sparkSession.createDataFrame([(int(version),)], "version int")
+     .write.mode("append").parquet(f"{path}/_versions"))
 
 
 def latest_version(spark: SparkSession, path: str) -> int:
     """Newest committed version at ``path``; 0 when there is none."""
-    t = read_if_exists(spark, path)
-    if t is None:
+    log = read_if_exists(spark, f"{path}/_versions")
+    if log is None:
         return 0
-    v = t.agg(F.max("version")).first()[0]
+    v = log.agg(F.max("version")).first()[0]
     return int(v or 0)
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the newest committed version, without the ``version`` column."""
+def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of the newest committed version (of the given schema), without the ``version`` column."""
     v = latest_version(spark, path)
-    return spark.read.parquet(path).where(F.col("version") == v).drop("version")
+    full = T.StructType(schema.fields + [T.StructField("version", T.IntegerType())])
+    return spark.read.schema(full).parquet(path).where(F.col("version") == v).drop("version")
 
 
 def commit_experiment(rows: DataFrame, path: str) -> None:
