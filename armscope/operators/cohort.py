@@ -47,11 +47,12 @@ def version_filter(df: DataFrame, versions) -> DataFrame:
 def date_range_filter(df: DataFrame, experiment: Experiment) -> DataFrame:
     """Rows whose ISO date lies in the experiment's range, with the parsed ``day`` added."""
     first, last = experiment.first_day.isoformat(), experiment.last_day.isoformat()
-    # ISO day texts sort like the days they name, so this text range is exact for
-    # every row the parse keeps, and it can be evaluated inside the Parquet scan.
+    # Valid ISO day texts sort like the days they name, so the text range decides
+    # the range exactly once the parse has accepted the text; the range test runs
+    # inside the Parquet scan and the parse only on the rows it keeps.
     return (df.where(F.col("date").between(first, last))
             .withColumn("day", parsed_day())
-            .where(F.col("day").between(F.lit(experiment.first_day), F.lit(experiment.last_day))))
+            .where(F.col("day").isNotNull()))
 
 
 def arm_assignment(df: DataFrame, experiment_id: str) -> DataFrame:
@@ -87,7 +88,15 @@ def _eligible(df: DataFrame, cohort: Cohort, keep: list[str]) -> DataFrame:
         arm = arm_for(cohort.experiment_id)
         return (base.select(F.lit(cohort.experiment_id).alias("experiment_id"), arm.alias("arm"), "day", *keep)
                 .where(F.col("arm").isNotNull()))
-    base = base.withColumn("day", parsed_day()).where(F.col("day").isNotNull())
+    # The union of all ranges as a text range the Parquet scan can test first.
+    lo, hi = cohort.where(F.col("first_day") <= F.col("last_day")).agg(
+        F.min("first_day"), F.max("last_day")).first()
+    if lo is None:
+        return base.limit(0).select(F.lit(None).cast("string").alias("experiment_id"),
+                                    F.lit(None).cast("string").alias("arm"),
+                                    F.lit(None).cast("date").alias("day"), *keep)
+    base = (base.where(F.col("date").between(lo.isoformat(), hi.isoformat()))
+            .withColumn("day", parsed_day()).where(F.col("day").isNotNull()))
     days = bounded_broadcast(_spec_days(cohort))
     joined = base.join(days, "day").where(
         F.col("versions").isNull() | F.array_contains("versions", F.col("addon_version")))

@@ -29,9 +29,26 @@ DAY_KEY = ["experiment_id", "arm", "day"]
 RATE_COLUMNS = ["experiment_id", "metric", "arm", "day", "numerator", "sessions", "ratio"]
 
 
+def session_days(eligible_sessions: DataFrame) -> DataFrame:
+    """One row per (experiment_id, arm, day, session_id) with its navigation-ended row count.
+
+    This single aggregate feeds both the denominators (one row per distinct
+    session and day) and the navigation-only numerator (``session_rows`` > 0),
+    so eligible session rows are scanned and shuffled once for both.
+    """
+    nav = F.col("unload_reason") == "navigation"
+    return (eligible_sessions.groupBy(*DAY_KEY, "session_id")
+            .agg(F.count(F.when(nav, F.lit(1))).alias("session_rows")))
+
+
+def daily_sessions_from(days: DataFrame) -> DataFrame:
+    """Denominators from :func:`session_days`: its rows per (experiment_id, arm, day)."""
+    return days.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("sessions"))
+
+
 def daily_sessions(eligible_sessions: DataFrame) -> DataFrame:
     """Exact distinct sessions per (experiment_id, arm, day): the denominator of every rate."""
-    return eligible_sessions.groupBy(*DAY_KEY).agg(F.count_distinct("session_id").alias("sessions"))
+    return daily_sessions_from(session_days(eligible_sessions))
 
 
 def daily_event_sessions(eligible_interactions: DataFrame) -> DataFrame:
@@ -84,9 +101,12 @@ def session_activity(eligible_sessions: DataFrame, loaded_counts: DataFrame) ->
     ``loaded_counts`` comes from :func:`loaded_interaction_counts`; when it has
     no experiment_id it applies to every experiment.
     """
-    nav = (eligible_sessions.where(F.col("unload_reason") == "navigation")
-           .groupBy("experiment_id", "arm", "day", "session_id")
-           .agg(F.count(F.lit(1)).alias("session_rows")))
+    return activity_from(session_days(eligible_sessions), loaded_counts)
+
+
+def activity_from(days: DataFrame, loaded_counts: DataFrame) -> DataFrame:
+    """:func:`session_activity` from :func:`session_days` rows and loaded interaction counts."""
+    nav = days.where(F.col("session_rows") > 0)
     keys = ["experiment_id", "session_id"] if "experiment_id" in loaded_counts.columns else ["session_id"]
     return (nav.join(loaded_counts, keys, "left")
             .select("experiment_id", "arm", "day", "session_id", "session_rows",
@@ -154,16 +174,36 @@ def rates_from_eligible(elig_sessions: DataFrame, elig_interactions: DataFrame,
     """All daily series from eligible session and interaction rows and loaded interaction counts.
 
     Columns: experiment_id, metric, arm, day, numerator, sessions, ratio.  The
-    denominators are computed once and shared by all six metrics.
+    plan reads each input once: session rows become one row per session and
+    day, which after a join with the loaded interaction counts give both the
+    denominator and the navigation-only numerator of each day in a single
+    aggregate; interaction rows become one row per (event, session, day), then
+    one row per day with a numerator column per event type.  The two daily
+    tables are joined once and unpivoted into metric rows.
     """
-    den = daily_sessions(elig_sessions)
-    ev = event_rates(daily_event_sessions(elig_interactions), den)
-    nav = navigation_only_rate(
-        daily_navigation_only(session_activity(elig_sessions, loaded_counts), strict=strict_navigation), den)
-    rates = ev.unionByName(nav)
-    if fill_zero_days:
-        rates = zero_filled_rates(rates, den, tuple(events) + (NAVIGATION_ONLY,))
-    return rates.select(*RATE_COLUMNS)
+    keys = ["experiment_id", "session_id"] if "experiment_id" in loaded_counts.columns else ["session_id"]
+    act = session_days(elig_sessions).join(loaded_counts, keys, "left")
+    loaded = F.coalesce(F.col("interaction_rows"), F.lit(0))
+    rows = F.col("session_rows")
+    nav_rule = (rows > 0) & (loaded == 0) if strict_navigation else (rows == 1) & (loaded <= 1)
+    per_day = act.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("sessions"),
+                                        F.count(F.when(nav_rule, F.lit(1))).alias("_nav"))
+    events = list(events)
+    event_cols = [f"_ev{k}" for k in range(len(events))]
+    per_event_day = (elig_interactions.select(*DAY_KEY, "event", "session_id").distinct()
+                     .groupBy(*DAY_KEY)
+                     .agg(*[F.count(F.when(F.col("event") == e, F.lit(1))).alias(c)
+                            for e, c in zip(events, event_cols)]))
+    wide = per_day.join(per_event_day, DAY_KEY, "left")
+    pairs = [(e, c) for e, c in zip(events, event_cols)] + [(NAVIGATION_ONLY, "_nav")]
+    metric_rows = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("numerator"))
+        for m, c in pairs])).alias("_m")
+    long = wide.select(*DAY_KEY, F.col("sessions").cast("long").alias("sessions"), metric_rows).select(
+        "experiment_id", "_m.metric", "arm", "day", "_m.numerator", "sessions")
+    if not fill_zero_days:
+        long = long.where(F.col("numerator") > 0)
+    return long.select(*RATE_COLUMNS[:-1], (F.lit(100.0) * F.col("numerator") / F.col("sessions")).alias("ratio"))
 
 
 def daily_rates(sessions: DataFrame, interactions: DataFrame, cohort: Cohort, *,

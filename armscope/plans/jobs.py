@@ -232,20 +232,20 @@ def event_rates(spark: SparkSession, root: str, experiment_id: str = DEFAULT_EXP
 def navigation_only_rate(spark: SparkSession, root: str, experiment_id: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Daily percentage of sessions that were navigation-only."""
     exp = _exp(spark, root, experiment_id)
-    elig = cohort.eligible_sessions(_t(spark, root, "sessions"), exp)
-    act = metrics.session_activity(elig, metrics.loaded_interaction_counts(_t(spark, root, "interactions"), exp))
-    return metrics.navigation_only_rate(metrics.daily_navigation_only(act), metrics.daily_sessions(elig)).select(
-        *RATE_VIEW)
+    days = metrics.session_days(cohort.eligible_sessions(_t(spark, root, "sessions"), exp))
+    act = metrics.activity_from(days, metrics.loaded_interaction_counts(_t(spark, root, "interactions"), exp))
+    return metrics.navigation_only_rate(metrics.daily_navigation_only(act),
+                                        metrics.daily_sessions_from(days)).select(*RATE_VIEW)
 
 
 def strict_navigation_only_rate(spark: SparkSession, root: str,
                                 experiment_id: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Navigation-only rate counting only sessions without any loaded interaction."""
     exp = _exp(spark, root, experiment_id)
-    elig = cohort.eligible_sessions(_t(spark, root, "sessions"), exp)
-    act = metrics.session_activity(elig, metrics.loaded_interaction_counts(_t(spark, root, "interactions"), exp))
+    days = metrics.session_days(cohort.eligible_sessions(_t(spark, root, "sessions"), exp))
+    act = metrics.activity_from(days, metrics.loaded_interaction_counts(_t(spark, root, "interactions"), exp))
     return metrics.navigation_only_rate(metrics.daily_navigation_only(act, strict=True),
-                                        metrics.daily_sessions(elig)).select(*RATE_VIEW)
+                                        metrics.daily_sessions_from(days)).select(*RATE_VIEW)
 
 
 def zero_filled_event_rates(spark: SparkSession, root: str, experiment_id: str = DEFAULT_EXPERIMENT) -> DataFrame:
