@@ -198,11 +198,14 @@ def experiment_specs(experiments: DataFrame) -> DataFrame:
 
 
 def validated_experiment(experiments: DataFrame, experiment_id: str, alpha=DEFAULT_ALPHA) -> Experiment:
-    """Look an experiment up and refuse it when it fails validation."""
-    rows = (experiment_spec_validation(experiments)
-            .where(F.col("experiment_id") == experiment_id).take(2))
+    """Look an experiment up and refuse it when it fails validation (one small job)."""
+    checked = experiment_spec_validation(experiments).select("experiment_id", "valid", "reason")
+    rows = (experiments.where(F.col("experiment_id") == experiment_id)
+            .join(checked, "experiment_id")
+            .select("experiment_id", "start_ts", "end_ts", "versions", "valid", "reason").take(2))
     if len(rows) != 1:
         raise InvalidExperiment(f"{experiment_id!r} occurs {len(rows)} times in the experiments table")
-    if not rows[0].valid:
-        raise InvalidExperiment(f"{experiment_id}: {rows[0].reason}")
-    return Experiment.from_table(experiments, experiment_id, alpha)
+    r = rows[0]
+    if not r.valid:
+        raise InvalidExperiment(f"{experiment_id}: {r.reason}")
+    return Experiment.from_unix(r.experiment_id, r.start_ts, r.end_ts, r.versions, alpha)

@@ -57,10 +57,13 @@ def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet*")
 
 
+def _start(df: DataFrame, changelog: str, checkpoint: str):
+    return (df.writeStream.outputMode("update").foreachBatch(ChangelogSink(changelog))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 def _run(df: DataFrame, changelog: str, checkpoint: str) -> None:
-    q = (df.writeStream.outputMode("update").foreachBatch(ChangelogSink(changelog))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    _start(df, changelog, checkpoint).awaitTermination()
 
 
 def session_counts_stream(sessions: DataFrame, experiment: Experiment) -> DataFrame:
@@ -158,11 +161,15 @@ def streaming_experiment_report(spark: SparkSession, root: str, experiment_id: s
     base = _folders(spark, checkpoint, "streaming_experiment_report")
     sessions = table_stream(spark, root, "sessions")
     interactions = table_stream(spark, root, "interactions")
+    running = []
     for name, stream in (("sessions", session_counts_stream(sessions, exp)),
                          ("events", event_counts_stream(interactions, exp)),
                          ("navigation", navigation_rows_stream(sessions, exp)),
                          ("loaded", loaded_interactions_stream(interactions, exp))):
-        _run(stream, f"{base}/{name}/changes", f"{base}/{name}/state")
+        running.append(_start(stream, f"{base}/{name}/changes", f"{base}/{name}/state"))
+    # The four streams run side by side; the report waits until each has caught up.
+    for q in running:
+        q.awaitTermination()
     return report_from_changelogs(spark, base, exp).select(
         "metric", "control_days", "exp_days", "control_mean", "exp_mean", "effect_size", "t_statistic", "df",
         "p_value", "power")
