@@ -6,13 +6,14 @@ its date text is an ISO day inside E's range, and it names E (arm ``exp``) or
 no experiment at all (arm ``control``).  Rows naming another experiment belong
 to neither arm.  Control rows serve every experiment.
 
-Every operator accepts either one :class:`~armscope.spec.Experiment` or a specs
-DataFrame of many (see :func:`armscope.spec.experiment_specs`) and always
-returns an ``experiment_id`` column, so a single plan can analyse any number of
-experiments.  For one experiment the bounds are literals: the raw ``date`` text
-range and the version list reach the Parquet scan as pushed filters.  For many,
-rows meet the experiments on an equi-join by day against a broadcast calendar
-whose size is checked first.
+Every operator accepts one :class:`~armscope.spec.Experiment`, an
+:class:`~armscope.spec.ExperimentSet` of many, or a specs DataFrame (read once
+into a set), and always returns an ``experiment_id`` column, so a single plan
+can analyse any number of experiments.  For one experiment the bounds are
+literals: the raw ``date`` text range and the version list reach the Parquet
+scan as pushed filters.  For many, the union of their ranges is pushed the
+same way, and rows meet the experiments on an equi-join by day against the
+experiments' calendar, broadcast when its known row count is small.
 """
 
 from __future__ import annotations
@@ -23,10 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armscope.functions.columns import arm_for, measured_event, parsed_day, usable_session_id
-from armscope.operators.util import bounded_broadcast
-from armscope.spec import EVENTS, Experiment
+from armscope.operators.util import BROADCAST_ROW_LIMIT
+from armscope.spec import EVENTS, Experiment, ExperimentSet
 
-Cohort = Union[Experiment, DataFrame]
+Cohort = Union[Experiment, ExperimentSet, DataFrame]
+
+
+def as_cohort(cohort: Cohort) -> Experiment | ExperimentSet:
+    """One experiment, or a set of them; a specs DataFrame is read once into a set."""
+    return ExperimentSet.from_specs(cohort) if isinstance(cohort, DataFrame) else cohort
 
 
 def valid_session_filter(df: DataFrame) -> DataFrame:
@@ -72,15 +78,9 @@ def navigation_filter(df: DataFrame) -> DataFrame:
     return df.where(F.col("unload_reason") == "navigation")
 
 
-def _spec_days(specs: DataFrame) -> DataFrame:
-    """One row per (experiment, counted day) with the experiment's versions."""
-    return (specs.where(F.col("first_day") <= F.col("last_day"))
-            .select(F.col("experiment_id").alias("_spec_id"), "versions",
-                    F.explode(F.sequence("first_day", "last_day")).alias("day")))
-
-
 def _eligible(df: DataFrame, cohort: Cohort, keep: list[str]) -> DataFrame:
     base = df.where(usable_session_id())
+    cohort = as_cohort(cohort)
     if isinstance(cohort, Experiment):
         if cohort.versions is not None:
             base = base.where(F.col("addon_version").isin(list(cohort.versions)))
@@ -88,17 +88,19 @@ def _eligible(df: DataFrame, cohort: Cohort, keep: list[str]) -> DataFrame:
         arm = arm_for(cohort.experiment_id)
         return (base.select(F.lit(cohort.experiment_id).alias("experiment_id"), arm.alias("arm"), "day", *keep)
                 .where(F.col("arm").isNotNull()))
-    # The union of all ranges as a text range the Parquet scan can test first.
-    lo, hi = cohort.where(F.col("first_day") <= F.col("last_day")).agg(
-        F.min("first_day"), F.max("last_day")).first()
-    if lo is None:
+    bounds = cohort.bounds()
+    if bounds is None:
         return base.limit(0).select(F.lit(None).cast("string").alias("experiment_id"),
                                     F.lit(None).cast("string").alias("arm"),
                                     F.lit(None).cast("date").alias("day"), *keep)
-    base = (base.where(F.col("date").between(lo.isoformat(), hi.isoformat()))
+    # The union of all ranges as a text range the Parquet scan can test first.
+    base = (base.where(F.col("date").between(bounds[0].isoformat(), bounds[1].isoformat()))
             .withColumn("day", parsed_day()).where(F.col("day").isNotNull()))
-    days = bounded_broadcast(_spec_days(cohort))
-    joined = base.join(days, "day").where(
+    calendar = cohort.calendar(df.sparkSession).withColumnRenamed("experiment_id", "_spec_id")
+    # One row per experiment and day: broadcast when that known count is small.
+    if cohort.calendar_rows <= BROADCAST_ROW_LIMIT:
+        calendar = F.broadcast(calendar)
+    joined = base.join(calendar, "day").where(
         F.col("versions").isNull() | F.array_contains("versions", F.col("addon_version")))
     return (joined.select(F.col("_spec_id").alias("experiment_id"),
                           arm_for(F.col("_spec_id")).alias("arm"), "day", *keep)

@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armscope.functions.columns import parsed_day, usable_session_id
-from armscope.operators.cohort import Cohort
-from armscope.operators.util import bounded_broadcast
+from armscope.operators.cohort import Cohort, as_cohort
 from armscope.spec import EVENTS, METRICS, NAVIGATION_ONLY, Experiment
 
 DAY_KEY = ["experiment_id", "arm", "day"]
@@ -83,14 +82,18 @@ def loaded_interaction_counts(interactions: DataFrame, cohort: Cohort | None) ->
                 .where(F.col("_month").between(F.lit(months[0]), F.lit(last))))
         return (rows.groupBy("session_id").agg(F.count(F.lit(1)).alias("interaction_rows"))
                 .select(F.lit(cohort.experiment_id).alias("experiment_id"), "session_id", "interaction_rows"))
-    per_month = (usable.select("session_id", F.trunc(parsed_day(), "MM").alias("month"))
+    cohort = as_cohort(cohort)
+    months = sorted({m for e in cohort.with_days for m in e.load_months})
+    if not months:
+        return usable.limit(0).select(F.lit(None).cast("string").alias("experiment_id"), "session_id",
+                                      F.lit(0).cast("long").alias("interaction_rows"))
+    last = months[-1]
+    per_month = (usable.where(F.col("date").between(months[0].isoformat(), f"{last.year:04d}-{last.month:02d}-31"))
+                 .select("session_id", F.trunc(parsed_day(), "MM").alias("month"))
                  .where(F.col("month").isNotNull())
                  .groupBy("session_id", "month").agg(F.count(F.lit(1)).alias("n")))
-    spec_months = bounded_broadcast(
-        cohort.where(F.col("first_day") <= F.col("last_day")).select(
-            "experiment_id",
-            F.explode(F.sequence(F.trunc("first_day", "MM"), F.trunc("last_day", "MM"),
-                                 F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    # One row per experiment and load month: a handful of rows, broadcast to the counts.
+    spec_months = F.broadcast(cohort.month_calendar(interactions.sparkSession))
     return (per_month.join(spec_months, "month")
             .groupBy("experiment_id", "session_id").agg(F.sum("n").alias("interaction_rows")))
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armscope.functions.columns import parsed_day
-from armscope.operators.cohort import Cohort, eligible_interactions, eligible_sessions
-from armscope.spec import CONTROL_ARM, EXP_ARM, MISSING
+from armscope.operators.cohort import Cohort, as_cohort, eligible_interactions, eligible_sessions
+from armscope.spec import CONTROL_ARM, EXP_ARM, MISSING, Experiment
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
@@ -63,15 +63,22 @@ def orphan_interaction_sessions(sessions: DataFrame, interactions: DataFrame, co
             .agg(F.count(F.lit(1)).alias("orphans")))
 
 
-def experiment_traffic_summary(sessions: DataFrame, specs: DataFrame) -> DataFrame:
+def experiment_traffic_summary(sessions: DataFrame, specs: Cohort) -> DataFrame:
     """Distinct session ids per experiment and arm over the whole range; both arms, 0 when empty."""
+    specs = as_cohort(specs)
     counts = (eligible_sessions(sessions, specs).groupBy("experiment_id", "arm")
               .agg(F.count_distinct("session_id").alias("sessions")))
-    grid = specs.select("experiment_id", F.explode(F.array(F.lit(EXP_ARM), F.lit(CONTROL_ARM))).alias("arm"))
+    grid = _ids(sessions.sparkSession, specs).select("experiment_id", F.explode(F.array(F.lit(EXP_ARM), F.lit(CONTROL_ARM))).alias("arm"))
     return (grid.join(counts, ["experiment_id", "arm"], "left")
             .select("experiment_id", "arm", F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions")))
 
 
+def _ids(spark, cohort) -> DataFrame:
+    if isinstance(cohort, Experiment):
+        return spark.createDataFrame([(cohort.experiment_id,)], "experiment_id string")
+    return cohort.ids(spark)
+
+
 def observation_filter(rates: DataFrame) -> tuple:
     """The predicate that makes a rate row an observation: an exact arm label and a ratio."""
     return F.col("arm").isin(CONTROL_ARM, EXP_ARM) & F.col("ratio").isNotNull()

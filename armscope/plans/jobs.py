@@ -20,10 +20,10 @@ from armscope.sources import logs, results
 from armscope.sources.tables import read_table
 from armscope.spec import (
     Experiment,
+    ExperimentSet,
     experiment_date_bounds as _bounds,
     experiment_months as _months,
     experiment_spec_validation as _validation,
-    experiment_specs,
     validated_experiment,
 )
 
@@ -49,8 +49,8 @@ def _exp(spark, root, experiment_id) -> Experiment:
     return validated_experiment(_t(spark, root, "experiments"), experiment_id)
 
 
-def _specs(spark, root) -> DataFrame:
-    return experiment_specs(_t(spark, root, "experiments"))
+def _specs(spark, root) -> ExperimentSet:
+    return ExperimentSet.from_table(_t(spark, root, "experiments"))
 
 
 def _rates(spark, root, experiment_id, **options) -> DataFrame:

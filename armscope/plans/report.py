@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from armscope.operators.cohort import Cohort
+from armscope.operators.cohort import Cohort, as_cohort
 from armscope.operators.metrics import daily_rates
 from armscope.operators.stats import arm_moments, statistics_from_moments
 from armscope.spec import CONTROL_ARM, DEFAULT_ALPHA, EXP_ARM, METRICS, Experiment
@@ -26,7 +26,7 @@ METRIC_TABLE_COLUMNS = ["experiment_id", "position", "label", "alpha", "power",
 def _experiment_ids(spark: SparkSession, cohort: Cohort) -> DataFrame:
     if isinstance(cohort, Experiment):
         return spark.createDataFrame([(cohort.experiment_id,)], "experiment_id string")
-    return cohort.select("experiment_id")
+    return as_cohort(cohort).ids(spark)
 
 
 def _metric_grid(ids: DataFrame, metrics=METRICS) -> DataFrame:
@@ -58,6 +58,7 @@ def experiment_report(sessions: DataFrame, interactions: DataFrame, cohort: Coho
                       alpha: float | None = None, fill_zero_days: bool = False,
                       strict_navigation: bool = False, loaded_counts: DataFrame | None = None) -> DataFrame:
     """The whole comparison of one or many experiments: six rows each, keyed by experiment_id."""
+    cohort = as_cohort(cohort)
     if alpha is None:
         alpha = cohort.alpha if isinstance(cohort, Experiment) else DEFAULT_ALPHA
     rates = daily_rates(sessions, interactions, cohort, fill_zero_days=fill_zero_days,
@@ -83,7 +84,7 @@ def cumulative_report(rates: DataFrame, cohort: Cohort, alpha: float = DEFAULT_A
     than a re-aggregation of all earlier days.
     """
     spark = rates.sparkSession
-    specs = cohort.to_specs(spark) if isinstance(cohort, Experiment) else cohort
+    specs = as_cohort(cohort).to_specs(spark)
     calendar = (specs.where(F.col("first_day") <= F.col("last_day"))
                 .select("experiment_id", F.explode(F.sequence("first_day", "last_day")).alias("as_of"))
                 .select("experiment_id", "as_of",

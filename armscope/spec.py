@@ -132,6 +132,66 @@ class Experiment:
               None if self.versions is None else list(self.versions))], SPEC_SCHEMA)
 
 
+@dataclass(frozen=True)
+class ExperimentSet:
+    """Several experiments analysed together in one plan.
+
+    Built once from the (small) experiments table, so every operator gets the
+    experiments' calendars as literal rows whose number is known without a
+    Spark job: one row per experiment and counted day, which is what bounds
+    the broadcast joins that assign rows to experiments.
+    """
+
+    experiments: tuple[Experiment, ...]
+
+    @classmethod
+    def from_specs(cls, specs: DataFrame) -> "ExperimentSet":
+        """From a specs DataFrame (see :func:`experiment_specs`): one row per experiment."""
+        rows = specs.select("experiment_id", "first_day", "last_day", "versions").collect()
+        return cls(tuple(Experiment(r.experiment_id, r.first_day, r.last_day,
+                                    None if r.versions is None else tuple(r.versions))
+                         for r in sorted(rows, key=lambda r: r.experiment_id)))
+
+    @classmethod
+    def from_table(cls, experiments: DataFrame) -> "ExperimentSet":
+        """Every valid experiment of an experiments table."""
+        return cls.from_specs(experiment_specs(experiments))
+
+    @property
+    def with_days(self) -> tuple[Experiment, ...]:
+        return tuple(e for e in self.experiments if e.has_days)
+
+    @property
+    def calendar_rows(self) -> int:
+        return sum(e.day_count for e in self.experiments)
+
+    def bounds(self) -> tuple[dt.date, dt.date] | None:
+        """First and last counted day over all experiments, or None when none has a day."""
+        live = self.with_days
+        if not live:
+            return None
+        return min(e.first_day for e in live), max(e.last_day for e in live)
+
+    def calendar(self, spark: SparkSession) -> DataFrame:
+        """(experiment_id, versions, day): one row per experiment and counted day."""
+        rows = [(e.experiment_id, None if e.versions is None else list(e.versions),
+                 e.first_day + dt.timedelta(days=k)) for e in self.with_days for k in range(e.day_count)]
+        return spark.createDataFrame(rows, "experiment_id string, versions array<string>, day date")
+
+    def month_calendar(self, spark: SparkSession) -> DataFrame:
+        """(experiment_id, month): the whole calendar months each experiment loads."""
+        rows = [(e.experiment_id, m) for e in self.with_days for m in e.load_months]
+        return spark.createDataFrame(rows, "experiment_id string, month date")
+
+    def ids(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame([(e.experiment_id,) for e in self.experiments], "experiment_id string")
+
+    def to_specs(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(
+            [(e.experiment_id, e.first_day, e.last_day, None if e.versions is None else list(e.versions))
+             for e in self.experiments], SPEC_SCHEMA)
+
+
 # --- the same rules as DataFrame operators over an experiments table ---------
 
 def _floor_days(ts: Column) -> Column:
