@@ -232,15 +232,18 @@ def experiment_months(experiments: DataFrame) -> DataFrame:
     )
 
 
+def validation_reason() -> Column:
+    """The first failed check of an experiments row, or NULL when it can be analysed."""
+    eid = F.col("experiment_id")
+    return (F.when(F.col("start_ts") > F.col("end_ts"), F.lit("start_ts is after end_ts"))
+            .when(F.col("versions").isNotNull() & (F.size("versions") == 0),
+                  F.lit("versions is an empty list, which selects nothing"))
+            .when(eid.isNull() | eid.isin("", MISSING), F.lit("experiment_id is not a usable id")))
+
+
 def experiment_spec_validation(experiments: DataFrame) -> DataFrame:
     """Mark every experiment row valid or not, naming the first failed check."""
-    eid = F.col("experiment_id")
-    reason = (
-        F.when(F.col("start_ts") > F.col("end_ts"), F.lit("start_ts is after end_ts"))
-        .when(F.col("versions").isNotNull() & (F.size("versions") == 0),
-              F.lit("versions is an empty list, which selects nothing"))
-        .when(eid.isNull() | eid.isin("", MISSING), F.lit("experiment_id is not a usable id"))
-    )
+    reason = validation_reason()
     return experiments.select("experiment_id", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
@@ -249,23 +252,20 @@ def experiment_specs(experiments: DataFrame) -> DataFrame:
 
     Versions are de-duplicated; NULL keeps meaning "all versions".
     """
-    valid = experiment_spec_validation(experiments).where("valid").select("experiment_id")
-    bounds = experiment_date_bounds(experiments)
-    return (experiments.join(valid, "experiment_id", "left_semi")
-            .join(bounds, "experiment_id")
-            .select("experiment_id", "first_day", "last_day",
-                    F.array_distinct("versions").alias("versions")))
+    start, end = F.col("start_ts").cast("long"), F.col("end_ts").cast("long")
+    return experiments.where(validation_reason().isNull()).select(
+        "experiment_id", first_day_col(start).alias("first_day"), last_day_col(end).alias("last_day"),
+        F.array_distinct("versions").alias("versions"))
 
 
 def validated_experiment(experiments: DataFrame, experiment_id: str, alpha=DEFAULT_ALPHA) -> Experiment:
-    """Look an experiment up and refuse it when it fails validation (one small job)."""
-    checked = experiment_spec_validation(experiments).select("experiment_id", "valid", "reason")
+    """Look an experiment up and refuse it when it fails validation (one scan of the small table)."""
     rows = (experiments.where(F.col("experiment_id") == experiment_id)
-            .join(checked, "experiment_id")
-            .select("experiment_id", "start_ts", "end_ts", "versions", "valid", "reason").take(2))
+            .select("experiment_id", "start_ts", "end_ts", "versions", validation_reason().alias("reason"))
+            .take(2))
     if len(rows) != 1:
         raise InvalidExperiment(f"{experiment_id!r} occurs {len(rows)} times in the experiments table")
     r = rows[0]
-    if not r.valid:
+    if r.reason is not None:
         raise InvalidExperiment(f"{experiment_id}: {r.reason}")
     return Experiment.from_unix(r.experiment_id, r.start_ts, r.end_ts, r.versions, alpha)
