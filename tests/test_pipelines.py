@@ -5,8 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from armscope.plans import jobs
+from armscope.plans import jobs, pipelines
+from armscope.sources import logs
 from armscope.sources.results import work_folder
+from armscope.sources.tables import read_table
+from armscope.spec import validated_experiment
 from armscope.streaming import daily as streaming
 
 RATE_COLS = ["metric", "arm", "day", "numerator", "sessions", "ratio"]
@@ -104,3 +107,16 @@ def test_approximations_have_exact_keys_and_bounded_error(spark, sf001, job, exa
     joined = e.join(a, keys, "full").collect()
     assert all(r[value] is not None and r[est] is not None for r in joined)
     assert all(abs(r[est] - r[value]) <= tolerance * r[value] for r in joined)
+
+
+def test_ingested_tables_are_read_by_month_partition(spark, sf001):
+    out = work_folder(spark, "test_ingest")
+    lines = read_table(spark, sf001, "log_lines")
+    pipelines.ingest_logs(lines, out).collect()
+    exp = validated_experiment(read_table(spark, sf001, "experiments"), jobs.DEFAULT_EXPERIMENT)
+    got = pipelines.read_ingested(spark, out, "interactions", exp)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan or "PartitionFilters: [month" in plan
+    cols = ["path", "line_no", "session_id", "event"]
+    want = logs.bind_interactions(logs.in_months(lines, exp.load_months))
+    assert _rows(got, cols) == _rows(want, cols)
