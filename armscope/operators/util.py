@@ -2,19 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 # Largest number of rows a calendar-sized side of a join may have to be broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    Meant for sides derived from small parameter tables (experiments times
-    days or months).  Above the limit the side is left to the planner, which
-    then shuffles both sides instead of shipping a large table to every task.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df

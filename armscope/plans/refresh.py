@@ -21,9 +21,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armscope.operators.cohort import Cohort, eligible_interactions, eligible_sessions
+from armscope.operators.cohort import Cohort, as_cohort, eligible_interactions, eligible_sessions
 from armscope.operators.metrics import DAY_KEY, loaded_interaction_counts, rates_from_eligible
-from armscope.operators.util import bounded_broadcast
+from armscope.operators.util import BROADCAST_ROW_LIMIT
+from armscope.spec import ExperimentSet
 
 
 def arrived_by(cutoff_ms: int, c: str = "receive_at"):
@@ -45,8 +46,13 @@ def affected_days(sessions: DataFrame, late_sessions: DataFrame, late_interactio
 def refresh_rates(published: DataFrame, sessions: DataFrame, interactions: DataFrame,
                   late_sessions: DataFrame, late_interactions: DataFrame, cohort: Cohort) -> DataFrame:
     """The published rates after merging in late rows (``sessions``/``interactions`` include them)."""
-    # One row per experiment, arm and day: bounded by the experiments' calendars.
-    keys = bounded_broadcast(affected_days(sessions, late_sessions, late_interactions, cohort))
+    cohort = as_cohort(cohort)
+    keys = affected_days(sessions, late_sessions, late_interactions, cohort)
+    # At most one key per experiment, counted day and arm: the calendar bounds it
+    # without a Spark job, so the broadcast is checked before anything runs.
+    days = cohort.calendar_rows if isinstance(cohort, ExperimentSet) else cohort.day_count
+    if 2 * days <= BROADCAST_ROW_LIMIT:
+        keys = F.broadcast(keys)
     elig_s = eligible_sessions(sessions, cohort).join(keys, DAY_KEY, "left_semi")
     elig_i = eligible_interactions(interactions, cohort).join(keys, DAY_KEY, "left_semi")
     fresh = rates_from_eligible(elig_s, elig_i, loaded_interaction_counts(interactions, cohort))
