@@ -115,10 +115,12 @@ def eligible_sessions(sessions: DataFrame, cohort: Cohort) -> DataFrame:
     return _eligible(sessions, cohort, ["session_id", "addon_version", "unload_reason"])
 
 
-def eligible_interactions(interactions: DataFrame, cohort: Cohort, events=EVENTS) -> DataFrame:
+def eligible_interactions(interactions: DataFrame, cohort: Cohort, events=EVENTS, extra=()) -> DataFrame:
     """Eligible interaction rows of the measured types: experiment_id, arm, day, session_id, event.
 
     Each row is judged on its own day, arm and version; whether a matching
-    session row exists is not checked.
+    session row exists is not checked.  ``extra`` names further input columns
+    to keep (such as ``addon_version`` for a split by version).
     """
-    return _eligible(interactions.where(measured_event(events=events)), cohort, ["session_id", "event"])
+    keep = ["session_id", "event", *[c for c in extra if c not in ("session_id", "event")]]
+    return _eligible(interactions.where(measured_event(events=events)), cohort, keep)

@@ -28,15 +28,21 @@ DAY_KEY = ["experiment_id", "arm", "day"]
 RATE_COLUMNS = ["experiment_id", "metric", "arm", "day", "numerator", "sessions", "ratio"]
 
 
-def session_days(eligible_sessions: DataFrame) -> DataFrame:
+def day_key(by=()) -> list[str]:
+    """The daily key with extra grouping columns ``by`` placed after experiment_id."""
+    return ["experiment_id", *by, "arm", "day"]
+
+
+def session_days(eligible_sessions: DataFrame, by=()) -> DataFrame:
     """One row per (experiment_id, arm, day, session_id) with its navigation-ended row count.
 
     This single aggregate feeds both the denominators (one row per distinct
     session and day) and the navigation-only numerator (``session_rows`` > 0),
-    so eligible session rows are scanned and shuffled once for both.
+    so eligible session rows are scanned and shuffled once for both.  ``by``
+    adds grouping columns of the eligible rows to the key.
     """
     nav = F.col("unload_reason") == "navigation"
-    return (eligible_sessions.groupBy(*DAY_KEY, "session_id")
+    return (eligible_sessions.groupBy(*day_key(by), "session_id")
             .agg(F.count(F.when(nav, F.lit(1))).alias("session_rows")))
 
 
@@ -173,7 +179,7 @@ def zero_filled_rates(rates: DataFrame, sessions: DataFrame, metrics=METRICS) ->
 
 def rates_from_eligible(elig_sessions: DataFrame, elig_interactions: DataFrame, loaded_counts: DataFrame, *,
                         fill_zero_days: bool = False, strict_navigation: bool = False,
-                        events=EVENTS) -> DataFrame:
+                        events=EVENTS, by=()) -> DataFrame:
     """All daily series from eligible session and interaction rows and loaded interaction counts.
 
     Columns: experiment_id, metric, arm, day, numerator, sessions, ratio.  The
@@ -183,35 +189,42 @@ def rates_from_eligible(elig_sessions: DataFrame, elig_interactions: DataFrame,
     aggregate; interaction rows become one row per (event, session, day), then
     one row per day with a numerator column per event type.  The two daily
     tables are joined once and unpivoted into metric rows.
+
+    ``by`` names extra columns of both eligible inputs (such as
+    ``addon_version``) that split every daily series further; they follow
+    experiment_id in the output.  Loaded interaction counts stay per session,
+    whatever the split.
     """
+    key = day_key(by)
     keys = ["experiment_id", "session_id"] if "experiment_id" in loaded_counts.columns else ["session_id"]
-    act = session_days(elig_sessions).join(loaded_counts, keys, "left")
+    act = session_days(elig_sessions, by).join(loaded_counts, keys, "left")
     loaded = F.coalesce(F.col("interaction_rows"), F.lit(0))
     rows = F.col("session_rows")
     nav_rule = (rows > 0) & (loaded == 0) if strict_navigation else (rows == 1) & (loaded <= 1)
-    per_day = act.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("sessions"),
-                                        F.count(F.when(nav_rule, F.lit(1))).alias("_nav"))
+    per_day = act.groupBy(*key).agg(F.count(F.lit(1)).alias("sessions"),
+                                    F.count(F.when(nav_rule, F.lit(1))).alias("_nav"))
     events = list(events)
     event_cols = [f"_ev{k}" for k in range(len(events))]
-    per_event_day = (elig_interactions.select(*DAY_KEY, "event", "session_id").distinct()
-                     .groupBy(*DAY_KEY)
+    per_event_day = (elig_interactions.select(*key, "event", "session_id").distinct()
+                     .groupBy(*key)
                      .agg(*[F.count(F.when(F.col("event") == e, F.lit(1))).alias(c)
                             for e, c in zip(events, event_cols)]))
-    wide = per_day.join(per_event_day, DAY_KEY, "left")
+    wide = per_day.join(per_event_day, key, "left")
     pairs = [(e, c) for e, c in zip(events, event_cols)] + [(NAVIGATION_ONLY, "_nav")]
     metric_rows = F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("numerator"))
         for m, c in pairs])).alias("_m")
-    long = wide.select(*DAY_KEY, F.col("sessions").cast("long").alias("sessions"), metric_rows).select(
-        "experiment_id", "_m.metric", "arm", "day", "_m.numerator", "sessions")
+    long = wide.select(*key, F.col("sessions").cast("long").alias("sessions"), metric_rows).select(
+        "experiment_id", *by, "_m.metric", "arm", "day", "_m.numerator", "sessions")
     if not fill_zero_days:
         long = long.where(F.col("numerator") > 0)
-    return long.select(*RATE_COLUMNS[:-1], (F.lit(100.0) * F.col("numerator") / F.col("sessions")).alias("ratio"))
+    return long.select("experiment_id", *by, *RATE_COLUMNS[1:-1],
+                       (F.lit(100.0) * F.col("numerator") / F.col("sessions")).alias("ratio"))
 
 
 def daily_rates(sessions: DataFrame, interactions: DataFrame, cohort: Cohort, *,
                 fill_zero_days: bool = False, strict_navigation: bool = False,
-                loaded_counts: DataFrame | None = None, events=EVENTS) -> DataFrame:
+                loaded_counts: DataFrame | None = None, events=EVENTS, by=()) -> DataFrame:
     """All daily series of the cohort's experiments in one table.
 
     Columns: experiment_id, metric, arm, day, numerator, sessions, ratio.  With
@@ -219,13 +232,14 @@ def daily_rates(sessions: DataFrame, interactions: DataFrame, cohort: Cohort, *,
     where there is no activity; with ``strict_navigation`` navigation-only
     counts sessions without any loaded interaction.  ``loaded_counts``
     overrides which interactions count for navigation-only (see
-    :func:`loaded_interaction_counts`).
+    :func:`loaded_interaction_counts`).  ``by`` splits every series by further
+    columns of both tables that eligible rows keep, such as ``addon_version``.
     """
     from armscope.operators.cohort import eligible_interactions, eligible_sessions
 
     if loaded_counts is None:
         loaded_counts = loaded_interaction_counts(interactions, cohort)
     return rates_from_eligible(eligible_sessions(sessions, cohort),
-                               eligible_interactions(interactions, cohort, events), loaded_counts,
+                               eligible_interactions(interactions, cohort, events, by), loaded_counts,
                                fill_zero_days=fill_zero_days, strict_navigation=strict_navigation,
-                               events=events)
+                               events=events, by=by)

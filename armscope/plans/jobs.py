@@ -314,6 +314,13 @@ def all_experiments_report(spark: SparkSession, root: str) -> DataFrame:
                                     _specs(spark, root)).select("experiment_id", *report.REPORT_COLUMNS)
 
 
+def per_version_report(spark: SparkSession, root: str, experiment_id: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """The comparison report of one experiment split by add-on version."""
+    exp = _exp(spark, root, experiment_id)
+    return report.per_version_report(_t(spark, root, "sessions"), _t(spark, root, "interactions"), exp).select(
+        "addon_version", *report.REPORT_COLUMNS)
+
+
 def metric_table(spark: SparkSession, root: str, experiment_id: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """The published metric table of one experiment."""
     exp = _exp(spark, root, experiment_id)

@@ -66,6 +66,29 @@ def experiment_report(sessions: DataFrame, interactions: DataFrame, cohort: Coho
     return report_from_rates(rates, _experiment_ids(sessions.sparkSession, cohort), alpha)
 
 
+def per_version_report(sessions: DataFrame, interactions: DataFrame, cohort: Cohort, *,
+                       alpha: float | None = None, metrics=METRICS) -> DataFrame:
+    """The comparison report split by add-on version: rows per experiment, version and metric.
+
+    Each version's daily series are those of the experiment restricted to that
+    version alone (its session and interaction rows, with navigation-only
+    still judged against loaded interactions of any version), so a row equals
+    the plain report of the experiment analysed for that one version.  Only
+    (version, metric) pairs with at least one daily observation appear.
+    """
+    cohort = as_cohort(cohort)
+    if alpha is None:
+        alpha = cohort.alpha if isinstance(cohort, Experiment) else DEFAULT_ALPHA
+    by = ["experiment_id", "addon_version", "metric"]
+    rates = daily_rates(sessions, interactions, cohort, by=("addon_version",))
+    stats = statistics_from_moments(arm_moments(rates, by), alpha)
+    pos = F.array_position(F.array(*[F.lit(m) for m in metrics]), F.col("metric"))
+    return (stats.select("experiment_id", "addon_version", "metric",
+                         F.col("control_n").cast("long").alias("control_days"),
+                         F.col("exp_n").cast("long").alias("exp_days"), *REPORT_COLUMNS[3:])
+            .orderBy("experiment_id", "addon_version", pos))
+
+
 def metric_table(report: DataFrame, alpha: float = DEFAULT_ALPHA, metrics=METRICS) -> DataFrame:
     """The published table: position, '<metric> Ratio', alpha, power and p-value per experiment."""
     pos = F.array_position(F.array(*[F.lit(m) for m in metrics]), F.col("metric")).cast("int")

@@ -120,3 +120,29 @@ def test_ingested_tables_are_read_by_month_partition(spark, sf001):
     cols = ["path", "line_no", "session_id", "event"]
     want = logs.bind_interactions(logs.in_months(lines, exp.load_months))
     assert _rows(got, cols) == _rows(want, cols)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_per_version_report_equals_reports_of_single_versions(spark, data_dir, folder):
+    import dataclasses
+    import os
+
+    from armscope.plans import report
+
+    root = os.path.join(data_dir, folder)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} tables in TEST_DATA_DIR")
+    s, i = read_table(spark, root, "sessions"), read_table(spark, root, "interactions")
+    exp = validated_experiment(read_table(spark, root, "experiments"), jobs.DEFAULT_EXPERIMENT)
+    split = report.per_version_report(s, i, exp)
+    cols = report.REPORT_COLUMNS
+    got = _rows(split, ["addon_version", *cols])
+    versions = sorted({r[0] for r in got})
+    assert versions and None not in versions
+    if exp.versions is not None:
+        assert set(versions) <= set(exp.versions)
+    want = []
+    for v in versions:
+        alone = report.experiment_report(s, i, dataclasses.replace(exp, versions=(v,)))
+        want += [(v, *r) for r in _rows(alone.where((F.col("control_days") + F.col("exp_days")) > 0), cols)]
+    assert got == sorted(want)
