@@ -98,6 +98,8 @@ def _eligible(df: DataFrame, cohort: Cohort, keep: list[str]) -> DataFrame:
             .withColumn("day", parsed_day()).where(F.col("day").isNotNull()))
     calendar = cohort.calendar(df.sparkSession).withColumnRenamed("experiment_id", "_spec_id")
     # One row per experiment and day: broadcast when that known count is small.
+    # Beyond it the join shuffles by day, and adaptive execution's skew-join
+    # handling splits the large day partitions of the telemetry side.
     if cohort.calendar_rows <= BROADCAST_ROW_LIMIT:
         calendar = F.broadcast(calendar)
     joined = base.join(calendar, "day").where(
