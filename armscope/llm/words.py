@@ -75,6 +75,7 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray  # text i has the words bounds[i]:bounds[i + 1]
     data: np.ndarray
+    offsets: np.ndarray  # text i has the bytes offsets[i]:offsets[i + 1] of data
 
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
@@ -116,7 +117,7 @@ def words(texts: pa.Array, lower: bool = False, symbols: bool = False) -> Words:
     real = kind[cuts[:-1]] > 0 if len(data) else np.zeros(0, bool)
     starts, ends = cuts[:-1][real], cuts[1:][real]
     hashes = Spans(_BYTE_VALUES[data]).hashes(starts, ends)
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data)
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets)
 
 
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
