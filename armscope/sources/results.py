@@ -16,8 +16,9 @@ Spark's file commit protocol moves a job's output into place only when the
 whole job succeeds, so a failed or killed write leaves no visible rows.
 
 Where results go: :func:`work_folder` returns a fresh folder under the shared
-folder the session names in ``spark.checkpoint.dir`` (falling back to the SQL
-warehouse folder), never a machine-local temporary folder.
+folder the session names in ``spark.checkpoint.dir``.  A session on one machine
+may leave it unset and uses the SQL warehouse folder; on a cluster that folder
+may be local to each machine, so a missing setting is an error there.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ def shared_folder(spark: SparkSession) -> str:
         except Exception:  # sessions without a SparkContext (Spark Connect)
             folder = None
     if not folder:
+        if not spark.conf.get("spark.master", "").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 
