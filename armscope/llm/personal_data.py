@@ -52,7 +52,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
                 last = m.end()
     if _DIGITS.search(text):
         for m in _IP.finditer(text):
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+            if all(len(p) <= 3 and int(p or 0) <= 255 for p in (q.lstrip("0") for q in m[0].split("."))):
                 found.append(("ip", *m.span()))
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 14:

@@ -7,12 +7,14 @@ a sparse dot product of a text's feature frequencies and the weights.
 
 Training updates follow the regularised leader.  Labelled texts are dealt into
 a fixed number of shards; each pass trains all shards at once from the same
-state, and the states are averaged per feature.
+state, and the states are averaged per feature.  With few labelled texts a pass
+goes over them again and again, so that the number of updates stays the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ FEATURES = 1 << 18
 TRAINING_ROWS = 12_000
 SHARDS = 6
 PASSES = 4
-ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.002
+ALPHA, BETA, L1, L2 = 1.0, 1.0, 0.02, 0.002
 THRESHOLD = 0.3
 
 
@@ -82,26 +84,33 @@ def train(labelled: DataFrame, passes: int = PASSES, max_rows: int = TRAINING_RO
     """
     spark = labelled.sparkSession
     labelled = labelled.where(F.col("label").isin(0, 1) & F.col("text").isNotNull())
-    share = min(1.0, max_rows / max(1, labelled.count()))
+    counts = dict(labelled.groupBy(F.col("label").cast("int")).count().collect())
+    rows = sum(counts.values())
+    weight = {label: rows / len(counts) / n for label, n in counts.items()}  # both labels count alike in all
+    share = min(1.0, max_rows / max(1, rows))
+    repeats = max(1, round(max_rows / max(1, rows)))
     place = F.xxhash64(F.col("doc_id").cast("string"), F.lit("training"))
     sample = stored(labelled.where(F.pmod(place, F.lit(1_000_000)) < int(share * 1_000_000))
                     .select(F.pmod(place, F.lit(SHARDS * 1_000_000)).alias("at"), F.col("label").cast("int"), "text")
                     .select((F.col("at") / 1_000_000).cast("int").alias("shard"), "at", "label", "text"), "quality-sample")
     state = np.zeros((2, FEATURES))
 
-    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (z, n), seen = state_sent.value.copy(), 0
+    def examples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for batch in slices(batches):
             feature, values, bounds = features(batch.column(1))
             for label, a, b in zip(batch.column(0).to_pylist(), bounds, bounds[1:]):
-                i, x = feature[a:b], values[a:b]
-                w = _weights(z[i], n[i])
-                g = (_sigmoid(w @ x) - label) * x
-                z[i] += g - (np.sqrt(n[i] + g * g) - np.sqrt(n[i])) / ALPHA * w
-                n[i] += g * g
-                seen += 1
-        if seen:
-            used = np.flatnonzero(n)
+                yield label, feature[a:b], values[a:b]
+
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        z, n = state_sent.value.copy()
+        found = examples(batches)
+        for label, i, x in found if repeats == 1 else chain.from_iterable(repeat(list(found), repeats)):
+            w = _weights(z[i], n[i])
+            g = (_sigmoid(w @ x) - label) * weight[label] * x
+            z[i] += g - (np.sqrt(n[i] + g * g) - np.sqrt(n[i])) / ALPHA * w
+            n[i] += g * g
+        used = np.flatnonzero(n)
+        if len(used):
             yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(z[used]), pa.array(n[used])],
                                              ["feature", "z", "n"])
 
