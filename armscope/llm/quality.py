@@ -7,14 +7,15 @@ a sparse dot product of a text's feature frequencies and the weights.
 
 Training updates follow the regularised leader.  Labelled texts are dealt into
 a fixed number of shards; each pass trains all shards at once from the same
-state, and the states are averaged per feature.  With few labelled texts a pass
+state, and the driver averages the shards' states, whose size is fixed.  With few labelled texts a pass
 goes over them again and again, so that the number of updates stays the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, repeat
+from itertools import chain, groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -95,32 +96,31 @@ def train(labelled: DataFrame, passes: int = PASSES, max_rows: int = TRAINING_RO
                     .select((F.col("at") / 1_000_000).cast("int").alias("shard"), "at", "label", "text"), "quality-sample")
     state = np.zeros((2, FEATURES))
 
-    def examples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def examples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         for batch in slices(batches):
-            feature, values, bounds = features(batch.column(1))
-            for label, a, b in zip(batch.column(0).to_pylist(), bounds, bounds[1:]):
-                yield label, feature[a:b], values[a:b]
+            feature, values, bounds = features(batch.column(2))
+            for shard, label, a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), bounds, bounds[1:]):
+                yield shard, label, feature[a:b], values[a:b]
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        z, n = state_sent.value.copy()
-        found = examples(batches)
-        for label, i, x in found if repeats == 1 else chain.from_iterable(repeat(list(found), repeats)):
-            w = _weights(z[i], n[i])
-            g = (_sigmoid(w @ x) - label) * weight[label] * x
-            z[i] += g - (np.sqrt(n[i] + g * g) - np.sqrt(n[i])) / ALPHA * w
-            n[i] += g * g
-        used = np.flatnonzero(n)
-        if len(used):
-            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(z[used]), pa.array(n[used])],
-                                             ["feature", "z", "n"])
+        for shard, found in groupby(examples(batches), itemgetter(0)):
+            z, n = state_sent.value.copy()
+            for _, label, i, x in found if repeats == 1 else chain.from_iterable(repeat(list(found), repeats)):
+                w = _weights(z[i], n[i])
+                g = (_sigmoid(w @ x) - label) * weight[label] * x
+                z[i] += g - (np.sqrt(n[i] + g * g) - np.sqrt(n[i])) / ALPHA * w
+                n[i] += g * g
+            learnt = np.stack([z, n]).astype(np.float32).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([learnt], pa.binary())],
+                                             ["shard", "state"])
 
     for _ in range(passes):
         state_sent = spark.sparkContext.broadcast(state)
-        parts = (sample.repartition(SHARDS, "shard").sortWithinPartitions("shard", "at").select("label", "text")
-                 .mapInArrow(learn, "feature int, z double, n double"))
-        mean = parts.groupBy("feature").agg(F.avg("z").alias("z"), F.avg("n").alias("n")).toArrow()
-        state = state.copy()
-        state[:, mean["feature"].to_numpy()] = np.stack([mean["z"].to_numpy(), mean["n"].to_numpy()])
+        learnt = (sample.repartition(SHARDS, "shard").sortWithinPartitions("shard", "at").select("shard", "label", "text")
+                  .mapInArrow(learn, "shard int, state binary").toArrow().sort_by("shard"))
+        if learnt.num_rows:
+            state = np.mean([np.frombuffer(s, np.float32).reshape(2, FEATURES) for s in learnt["state"].to_pylist()], 0,
+                            np.float64)
     return _weights(*state)
 
 
