@@ -119,7 +119,7 @@ def marked_spans(example: str) -> tuple[str, list[tuple[str, int, int]]]:
     return text + example[at:], spans
 
 
-@lru_cache(maxsize=100_000)
+@lru_cache(maxsize=20_000)
 def _shape(token: str) -> str:
     if token[0].isdigit():
         return f"9{min(len(token), 17)}"
@@ -128,7 +128,7 @@ def _shape(token: str) -> str:
     return token
 
 
-@lru_cache(maxsize=500_000)
+@lru_cache(maxsize=100_000)
 def _number(feature: str) -> int:
     return crc32(feature.encode("utf-8", "replace")) % FEATURES
 

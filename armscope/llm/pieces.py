@@ -32,7 +32,7 @@ from armscope.sources.tables import read_table
 
 SPACE = "▁"
 #: Words remembered per task before the memory is emptied.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 _CHUNK = re.compile(r" +[^ \n]*|\n[^ \n]*|[^ \n]+")
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute
 
 #: Most text bytes handled at once; a longer text is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 SPACES = b"\x20\t\n\x0b\x0c\r"
 _IS_SPACE = np.isin(np.arange(256), np.frombuffer(SPACES, np.uint8))
@@ -130,3 +130,4 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # workers live on after a task
