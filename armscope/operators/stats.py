@@ -55,12 +55,21 @@ def _days_for_power(d: pd.Series, target: pd.Series, alpha: pd.Series) -> pd.Ser
                       for e, t, a in zip(d, target, alpha)], dtype="Int64")
 
 
+def sample_variance(value: Column, over=lambda c: c) -> Column:
+    """Sample variance, exactly 0 for equal values; merged partial sums alone may leave a tiny remainder.
+
+    ``over`` turns each aggregate into one over a window.
+    """
+    constant = (over(F.count(value)) >= 2) & (over(F.min(value)) == over(F.max(value)))
+    return F.when(constant, F.lit(0.0)).otherwise(over(F.var_samp(value)))
+
+
 def summarize(observations: DataFrame, by, value: str = "ratio") -> DataFrame:
     """Count, mean, sample deviation (NULL below two), min and max of ``value`` per group."""
     v = F.col(value)
     return observations.where(v.isNotNull()).groupBy(*by).agg(
         F.count(v).alias("n"), F.avg(v).alias("mean"),
-        F.when(F.count(v) >= 2, F.stddev_samp(v)).alias("sd"),
+        F.when(F.count(v) >= 2, F.sqrt(sample_variance(v))).alias("sd"),
         F.min(v).alias("min"), F.max(v).alias("max"))
 
 
@@ -79,7 +88,7 @@ def arm_moments(observations: DataFrame, by, arm: str = "arm", value: str = "rat
     return obs.groupBy(*by).agg(
         F.count(of(CONTROL_ARM)).alias("control_n"), F.count(of(EXP_ARM)).alias("exp_n"),
         F.avg(of(CONTROL_ARM)).alias("control_mean"), F.avg(of(EXP_ARM)).alias("exp_mean"),
-        F.var_samp(of(CONTROL_ARM)).alias("control_var"), F.var_samp(of(EXP_ARM)).alias("exp_var"))
+        sample_variance(of(CONTROL_ARM)).alias("control_var"), sample_variance(of(EXP_ARM)).alias("exp_var"))
 
 
 def statistics_from_moments(moments: DataFrame, alpha: float | Column = DEFAULT_ALPHA) -> DataFrame:

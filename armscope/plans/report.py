@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from armscope.operators.cohort import Cohort, as_cohort
 from armscope.operators.metrics import daily_rates
-from armscope.operators.stats import arm_moments, statistics_from_moments
+from armscope.operators.stats import arm_moments, sample_variance, statistics_from_moments
 from armscope.spec import CONTROL_ARM, DEFAULT_ALPHA, EXP_ARM, METRICS, Experiment
 
 REPORT_COLUMNS = ["metric", "control_days", "exp_days", "control_mean", "exp_mean", "relative_difference",
@@ -119,7 +119,7 @@ def cumulative_report(rates: DataFrame, cohort: Cohort, alpha: float = DEFAULT_A
     running = (calendar.join(obs, ["experiment_id", "metric", "arm", "as_of"], "left")
                .select("experiment_id", "metric", "arm", "as_of",
                        F.count("ratio").over(w).alias("n"), F.avg("ratio").over(w).alias("mean"),
-                       F.var_samp("ratio").over(w).alias("var")))
+                       sample_variance(F.col("ratio"), lambda c: c.over(w)).alias("var")))
 
     def arm_value(col, label):
         return F.max(F.when(F.col("arm") == label, F.col(col)))

@@ -99,3 +99,29 @@ def test_summary_uses_sample_deviation(spark):
     r = stats.summarize(df, ["g", "arm"]).first()
     assert (r.n, r.mean, r.min, r.max) == (4, 2.5, 1.0, 4.0)
     assert r.sd == pytest.approx(math.sqrt(5 / 3))
+
+
+def test_constant_arms_spread_over_partitions_have_no_effect(spark):
+    rows = [(g, arm, 0.1 * g + shift) for g in range(60) for arm, shift in (("control", 0.3), ("exp", 0.7))
+            for _ in range(9)]
+    obs = spark.createDataFrame(rows, "g int, arm string, ratio double").repartition(7)
+    for r in stats.compare_arms(obs, KEY).collect():
+        assert r.pooled_sd == 0 and (r.effect_size, r.t_statistic, r.df, r.p_value, r.power) == (None,) * 5
+
+
+def test_power_of_huge_effects_is_one():
+    assert [t_test_power(d, 28, 28) for d in (1e2, 1e5, 1e15)] == [1.0] * 3
+
+
+def test_days_for_tiny_effects_follow_the_expansion():
+    # The sample size is 2 (shift / d)^2 + z^2 / 4 up to terms that vanish with d, where a normal variable moved by
+    # shift leaves -z to z with a chance of 0.8.
+    z, tail = 1.959963984540054, lambda x: math.erfc(x / math.sqrt(2)) / 2
+    low, high = 2.0, 3.0
+    for _ in range(60):
+        shift = (low + high) / 2
+        low, high = (low, shift) if tail(z - shift) + tail(z + shift) > 0.8 else (shift, high)
+    for d in (0.01, 0.0017, 0.0005, 1e-5):
+        assert days_for_power(d) == pytest.approx(2 * (shift / d) ** 2 + z * z / 4, rel=1e-13, abs=1.01)
+    assert days_for_power(1e-8) == pytest.approx(2 * (shift / 1e-8) ** 2, rel=1e-9)
+    assert days_for_power(1e-12) is None
