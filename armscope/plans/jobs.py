@@ -157,14 +157,10 @@ def month_pruned_scan(spark: SparkSession, root: str, experiment_id: str = DEFAU
 
 
 def union_months(spark: SparkSession, root: str, experiment_id: str = YEAR_END_EXPERIMENT) -> DataFrame:
-    """Interaction lines of every load month of an experiment, one month folder after another."""
+    """Interaction lines filed under any load month of an experiment, in one scan."""
     exp = _exp(spark, root, experiment_id)
-    lines = _t(spark, root, "log_lines")
-    parts = [logs.bind_interactions(logs.in_months(lines, [m])) for m in exp.load_months]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("path", "line_no", "session_id", "date", "event")
+    return logs.bind_interactions(logs.in_months(_t(spark, root, "log_lines"), exp.load_months)).select(
+        "path", "line_no", "session_id", "date", "event")
 
 
 def malformed_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -226,7 +222,10 @@ def daily_navigation_only(spark: SparkSession, root: str, experiment_id: str = D
 
 def event_rates(spark: SparkSession, root: str, experiment_id: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Daily percentage of sessions with each interaction type."""
-    return _rates(spark, root, experiment_id).where(F.col("metric") != "navigation_only").select(*RATE_VIEW)
+    exp = _exp(spark, root, experiment_id)
+    sessions = metrics.daily_sessions(cohort.eligible_sessions(_t(spark, root, "sessions"), exp))
+    events = metrics.daily_event_sessions(cohort.eligible_interactions(_t(spark, root, "interactions"), exp))
+    return metrics.event_rates(events, sessions).select(*RATE_VIEW)
 
 
 def navigation_only_rate(spark: SparkSession, root: str, experiment_id: str = DEFAULT_EXPERIMENT) -> DataFrame:
@@ -341,13 +340,17 @@ def cumulative_daily_report(spark: SparkSession, root: str, experiment_id: str =
     return report.cumulative_report(rates, exp, exp.alpha).drop("experiment_id")
 
 
-def restartable_experiment_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Reports of all experiments committed one by one: a run stopped after two, then a restart."""
-    out = results.work_folder(spark, "experiment_reports")
+def restartable_experiment_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Reports of all experiments committed one by one: a run stopped after two, then a restart.
+
+    Given the same folder ``out`` again, experiments that an earlier call committed there are skipped.
+    """
+    out = out or results.work_folder(spark, "experiment_reports")
     s, i, e = _t(spark, root, "sessions"), _t(spark, root, "interactions"), _t(spark, root, "experiments")
     pipelines.run_reports_resumably(s, i, e, out, stop_after=2)
     pipelines.run_reports_resumably(s, i, e, out)
-    return spark.read.parquet(out).select("experiment_id", "metric", "control_days", "exp_days", "p_value", "power")
+    return spark.read.schema("experiment_id string, metric string, control_days long, exp_days long, "
+                             "p_value double, power double").parquet(out)
 
 
 # --- approximate counts --------------------------------------------------------

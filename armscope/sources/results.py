@@ -53,10 +53,10 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/armscope/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             return None
@@ -105,7 +105,7 @@ def commit_experiment(rows: DataFrame, path: str) -> None:
 
 def committed_experiments(spark: SparkSession, path: str) -> set[str]:
     """Experiment ids with a committed partition at ``path`` (a small set: one per experiment)."""
-    t = read_if_exists(spark, path)
+    t = read_if_exists(spark, path, "experiment_id string")  # else the id 007 would come back as a number
     if t is None:
         return set()
     return {r[0] for r in t.select("experiment_id").distinct().collect()}

@@ -51,10 +51,19 @@ def latest_values(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
+def _daily_counts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Current sessions per key; no rows when the stream has not found any."""
+    found = latest_values(spark, path, keys)
+    if found is None:
+        kinds = [f"{k} {'date' if k == 'day' else 'string'}" for k in keys]
+        return spark.createDataFrame([], ", ".join([*kinds, "sessions long"]))
+    return found.select(*keys, "sessions")
+
+
 def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet files of table ``name`` under ``root`` read as a stream."""
     schema = read_table(spark, root, name).schema
-    return spark.readStream.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet*")
+    return spark.readStream.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def _start(df: DataFrame, changelog: str, checkpoint: str):
@@ -105,7 +114,7 @@ def streaming_daily_sessions(spark: SparkSession, root: str, experiment_id: str
     exp = validated_experiment(read_table(spark, root, "experiments"), experiment_id)
     base = _folders(spark, checkpoint, "streaming_daily_sessions")
     _run(session_counts_stream(table_stream(spark, root, "sessions"), exp), f"{base}/changes", f"{base}/state")
-    return latest_values(spark, f"{base}/changes", ["arm", "day"]).select("arm", "day", "sessions")
+    return _daily_counts(spark, f"{base}/changes", ["arm", "day"])
 
 
 def streaming_daily_event_sessions(spark: SparkSession, root: str, experiment_id: str = DEFAULT_EXPERIMENT,
@@ -114,7 +123,7 @@ def streaming_daily_event_sessions(spark: SparkSession, root: str, experiment_id
     exp = validated_experiment(read_table(spark, root, "experiments"), experiment_id)
     base = _folders(spark, checkpoint, "streaming_daily_event_sessions")
     _run(event_counts_stream(table_stream(spark, root, "interactions"), exp), f"{base}/changes", f"{base}/state")
-    return latest_values(spark, f"{base}/changes", ["event", "arm", "day"]).select("event", "arm", "day", "sessions")
+    return _daily_counts(spark, f"{base}/changes", ["event", "arm", "day"])
 
 
 def report_from_changelogs(spark: SparkSession, base: str, experiment: Experiment) -> DataFrame:

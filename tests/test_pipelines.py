@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from armscope.plans import jobs, pipelines
 from armscope.sources import logs
-from armscope.sources.results import work_folder
+from armscope.sources.results import commit_experiment, committed_experiments, work_folder
 from armscope.sources.tables import read_table
 from armscope.spec import validated_experiment
 from armscope.streaming import daily as streaming
@@ -146,3 +146,19 @@ def test_per_version_report_equals_reports_of_single_versions(spark, data_dir, f
         alone = report.experiment_report(s, i, dataclasses.replace(exp, versions=(v,)))
         want += [(v, *r) for r in _rows(alone.where((F.col("control_days") + F.col("exp_days")) > 0), cols)]
     assert got == sorted(want)
+
+
+def test_committed_ids_keep_their_text_and_a_second_call_adds_nothing(spark, sf001):
+    out = work_folder(spark, "test-restart")
+    row = spark.createDataFrame([("007", "CLICK", 1, 1, 0.5, 0.5)], "experiment_id string, metric string, "
+                                "control_days long, exp_days long, p_value double, power double")
+    commit_experiment(row, out)
+    assert committed_experiments(spark, out) == {"007"}
+    first = sorted(map(str, jobs.restartable_experiment_runs(spark, sf001, out).collect()))
+    tables = [read_table(spark, sf001, t) for t in ("sessions", "interactions", "experiments")]
+    assert pipelines.run_reports_resumably(*tables, out) == 0
+    assert len(first) > 1 and any("'007'" in r for r in first)
+
+
+def test_streams_without_traffic_give_no_rows(spark, sf001):
+    assert streaming.streaming_daily_sessions(spark, sf001, "exp-019-no-traffic").count() == 0
