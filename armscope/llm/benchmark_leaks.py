@@ -21,7 +21,7 @@ from armscope.llm.words import Words, slices, words
 from armscope.sources.tables import read_table
 
 SEED_WORDS = 3
-#: The share of an item's triples, rarest first, that serve as seeds.
+#: The share of an item's triples found in the documents, rarest first, that serve as seeds; equally rare ones all do.
 RARE_SHARE = 0.5
 #: A document holds an item when it has this share of the item's words in order.
 MIN_COVERAGE = 0.5
@@ -65,10 +65,11 @@ def item_index(docs: DataFrame, found: Words) -> PassageIndex:
     hashes, owners, places = _item_grams(found)
     grams, which = np.unique(hashes, return_inverse=True)
     counts = corpus_counts(docs, grams)[which] if len(grams) else np.zeros(0, np.int64)
-    order = np.lexsort((hashes, counts, owners))
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order)) - np.searchsorted(owners[order], owners[order])
-    rare = rank < np.ceil(np.bincount(owners)[owners] * RARE_SHARE) if len(owners) else np.zeros(0, bool)
+    held = counts > 0  # a triple that only edited copies lack must not crowd out those that they have
+    hashes, owners, places, counts = hashes[held], owners[held], places[held], counts[held]
+    order = np.lexsort((counts, owners))
+    first, sizes = np.searchsorted(owners[order], owners), np.bincount(owners)[owners] if len(owners) else owners
+    rare = counts <= counts[order][first + np.ceil(sizes * RARE_SHARE).astype(np.int64) - 1]
     passages = [found.hashes[a:b] for a, b in zip(found.bounds, found.bounds[1:])]
     return PassageIndex(passages, SEED_WORDS, hashes[rare], owners[rare], places[rare])
 
