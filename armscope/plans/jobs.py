@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from armscope.operators import approx, cohort, metrics, quality, stats
 from armscope.plans import pipelines, refresh, report
@@ -271,8 +272,9 @@ def results_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Publish two experiments' rates by experiment partition, rerun the first, read the folder back."""
     out = results.work_folder(spark, "daily_rates")
     for eid in (DEFAULT_EXPERIMENT, SECOND_EXPERIMENT, DEFAULT_EXPERIMENT):
-        results.publish_partitioned(_rates(spark, root, eid), out)
-    return spark.read.parquet(out).select("experiment_id", *RATE_VIEW)
+        rates = _rates(spark, root, eid)
+        results.publish_experiments(rates, out, [eid])
+    return results.read_published(spark, out, rates.schema).select("experiment_id", *RATE_VIEW)
 
 
 def late_row_rate_refresh(spark: SparkSession, root: str, experiment_id: str = DEFAULT_EXPERIMENT,
@@ -349,8 +351,9 @@ def restartable_experiment_runs(spark: SparkSession, root: str, out: str | None
     s, i, e = _t(spark, root, "sessions"), _t(spark, root, "interactions"), _t(spark, root, "experiments")
     pipelines.run_reports_resumably(s, i, e, out, stop_after=2)
     pipelines.run_reports_resumably(s, i, e, out)
-    return spark.read.schema("experiment_id string, metric string, control_days long, exp_days long, "
-                             "p_value double, power double").parquet(out)
+    columns = T.StructType.fromDDL("experiment_id string, metric string, control_days long, exp_days long, "
+                                   "p_value double, power double")
+    return results.read_published(spark, out, columns)
 
 
 # --- approximate counts --------------------------------------------------------

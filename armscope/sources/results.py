@@ -3,14 +3,14 @@
 Three layouts, each chosen so that a rerun or a lost executor can never leave
 a half-written or doubled result behind:
 
-* :func:`publish_partitioned` writes a table partitioned by experiment id with
-  dynamic partition overwrite, so rerunning one experiment replaces exactly
-  its own partition and leaves every other experiment untouched.
+* :func:`publish_experiments` / :func:`read_published` keep a table partitioned
+  by experiment.  Each run writes its own subfolder and then records, for every
+  experiment it covers, that this run now holds its rows.  A rerun therefore
+  replaces exactly its own experiments, also when it finds no rows for them,
+  and a write that died midway is never read, even where renames aren't atomic.
 * :func:`publish_version` / :func:`read_latest` keep a small table as
   numbered versions (a ``version`` partition column).  A merge writes the next
   version in one job; readers only ever see the newest committed version.
-* :func:`commit_experiment` / :func:`committed_experiments` commit one
-  experiment's rows as one unit, which is what a resumable batch needs.
 
 Spark's file commit protocol moves a job's output into place only when the
 whole job succeeds, so a failed or killed write leaves no visible rows.
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +64,7 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
         raise
 
 
-def publish_partitioned(df: DataFrame, path: str, partition_by=("experiment_id",)) -> None:
+def publish_partitioned(df: DataFrame, path: str, partition_by) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it contains."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
@@ -98,14 +99,42 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(full).parquet(path).where(F.col("version") == v).drop("version")
 
 
-def commit_experiment(rows: DataFrame, path: str) -> None:
-    """Commit the rows of the experiments in ``rows`` as one unit each (partition overwrite)."""
-    publish_partitioned(rows, path, ("experiment_id",))
+_COMMITS = "experiment_id string, run string, number long"
+
+
+def _current_runs(spark: SparkSession, path: str) -> DataFrame | None:
+    """The run that holds each committed experiment's rows: experiment_id, run, number."""
+    log = read_if_exists(spark, f"{path}/_commits", _COMMITS)
+    if log is None:
+        return None
+    return log.groupBy("experiment_id").agg(F.max_by("run", "number").alias("run"), F.max("number").alias("number"))
+
+
+def publish_experiments(df: DataFrame, path: str, experiment_ids: Iterable[str]) -> None:
+    """Make ``df`` the published rows of the given experiments; those without a row in it have none afterwards.
+
+    Rows of other experiments in ``df`` aren't published.
+    """
+    spark, ids, run = df.sparkSession, sorted(set(experiment_ids)), uuid.uuid4().hex
+    (df.where(F.col("experiment_id").isin(ids)).withColumn("run", F.lit(run))
+     .write.mode("append").partitionBy("experiment_id", "run").parquet(path))
+    current = _current_runs(spark, path)
+    number = 1 + ((current.agg(F.max("number")).first()[0] or 0) if current is not None else 0)
+    (spark.createDataFrame([(i, run, number) for i in ids], _COMMITS).coalesce(1)
+     .write.mode("append").parquet(f"{path}/_commits"))
+
+
+def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current rows of all experiments published at ``path``, with the columns of ``schema``."""
+    current = _current_runs(spark, path)
+    if current is None:
+        return spark.createDataFrame([], schema)
+    full = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
+    rows = spark.read.schema(full).parquet(path)
+    return rows.join(current, ["experiment_id", "run"], "left_semi").select(*schema.names)
 
 
 def committed_experiments(spark: SparkSession, path: str) -> set[str]:
-    """Experiment ids with a committed partition at ``path`` (a small set: one per experiment)."""
-    t = read_if_exists(spark, path, "experiment_id string")  # else the id 007 would come back as a number
-    if t is None:
-        return set()
-    return {r[0] for r in t.select("experiment_id").distinct().collect()}
+    """Ids of the experiments published at ``path`` (a small set: one per experiment)."""
+    current = _current_runs(spark, path)
+    return set() if current is None else {r.experiment_id for r in current.collect()}

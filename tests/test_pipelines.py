@@ -5,9 +5,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from armscope.plans import jobs, pipelines
+from armscope.operators import metrics
+from armscope.plans import jobs, pipelines, report
 from armscope.sources import logs
-from armscope.sources.results import commit_experiment, committed_experiments, work_folder
+from armscope.sources.results import committed_experiments, publish_experiments, read_published, work_folder
 from armscope.sources.tables import read_table
 from armscope.spec import validated_experiment
 from armscope.streaming import daily as streaming
@@ -127,7 +128,6 @@ def test_per_version_report_equals_reports_of_single_versions(spark, data_dir, f
     import dataclasses
     import os
 
-    from armscope.plans import report
 
     root = os.path.join(data_dir, folder)
     if not os.path.isdir(root):
@@ -152,7 +152,7 @@ def test_committed_ids_keep_their_text_and_a_second_call_adds_nothing(spark, sf0
     out = work_folder(spark, "test-restart")
     row = spark.createDataFrame([("007", "CLICK", 1, 1, 0.5, 0.5)], "experiment_id string, metric string, "
                                 "control_days long, exp_days long, p_value double, power double")
-    commit_experiment(row, out)
+    publish_experiments(row, out, ["007"])
     assert committed_experiments(spark, out) == {"007"}
     first = sorted(map(str, jobs.restartable_experiment_runs(spark, sf001, out).collect()))
     tables = [read_table(spark, sf001, t) for t in ("sessions", "interactions", "experiments")]
@@ -162,3 +162,48 @@ def test_committed_ids_keep_their_text_and_a_second_call_adds_nothing(spark, sf0
 
 def test_streams_without_traffic_give_no_rows(spark, sf001):
     assert streaming.streaming_daily_sessions(spark, sf001, "exp-019-no-traffic").count() == 0
+
+
+def test_a_rerun_without_rows_clears_its_own_experiment_only(spark):
+    out = work_folder(spark, "test-publish")
+    rows = spark.createDataFrame([("007", 1), ("b=/c", 2), ("b=/c", 3)], "experiment_id string, n int")
+    assert read_published(spark, out, rows.schema).count() == 0
+    publish_experiments(rows, out, ["007", "b=/c"])
+    publish_experiments(rows.where("n = 3"), out, ["b=/c"])
+    assert _rows(read_published(spark, out, rows.schema)) == [("007", 1), ("b=/c", 3)]
+    publish_experiments(rows.limit(0), out, ["007"])
+    assert _rows(read_published(spark, out, rows.schema)) == [("b=/c", 3)]
+    assert committed_experiments(spark, out) == {"007", "b=/c"}
+
+
+def test_a_write_without_its_commit_record_is_not_read(spark):
+    out = work_folder(spark, "test-crash")
+    rows = spark.createDataFrame([("a", 1)], "experiment_id string, n int")
+    publish_experiments(rows, out, ["a"])
+    # What a run leaves that died between writing rows and recording them.
+    (rows.selectExpr("'b' AS experiment_id", "n", "'lost' AS run").write.mode("append")
+     .partitionBy("experiment_id", "run").parquet(out))
+    assert _rows(read_published(spark, out, rows.schema)) == [("a", 1)]
+    assert committed_experiments(spark, out) == {"a"}
+
+
+def test_ingest_takes_logs_of_a_single_kind(spark, sf001):
+    lines = read_table(spark, sf001, "log_lines").where(F.col("path").contains("session_stats"))
+    counts = pipelines.ingest_logs(lines, work_folder(spark, "test-one-kind")).collect()
+    assert {r.kind for r in counts} == {"sessions"}
+
+
+def test_report_from_raw_logs_equals_the_report_from_their_tables(spark, sf001):
+    lines = read_table(spark, sf001, "log_lines")
+    exp = validated_experiment(read_table(spark, sf001, "experiments"), jobs.DEFAULT_EXPERIMENT)
+    loaded = logs.in_months(lines, exp.load_months)
+    interactions = logs.bind_interactions(loaded)
+    want = report.experiment_report(logs.bind_sessions(loaded), interactions, exp,
+                                    loaded_counts=metrics.loaded_interaction_counts(interactions, None))
+    assert _rows(jobs.raw_log_experiment_report(spark, sf001), REPORT_COLS) == _rows(want, REPORT_COLS)
+
+
+def test_an_experiment_without_traffic_gets_six_rows_from_raw_logs(spark, sf001):
+    lines = read_table(spark, sf001, "log_lines")
+    exp = validated_experiment(read_table(spark, sf001, "experiments"), "exp-019-no-traffic")
+    assert pipelines.raw_log_report(lines, exp, work_folder(spark, "test-no-traffic")).count() == 6
