@@ -3,9 +3,10 @@
 They count what the analysis would silently skip: unusable ids and dates,
 repeated rows, session ids spread over several rows, interactions without a
 session, rate observations that cannot enter a comparison, and how many
-sessions each experiment enrolled.  Repeated-row counts group on every column
-(NULLs equal), so an exact copy is found without a self-join, and every count
-is a map-side-combined aggregate that a hot key cannot overload.
+sessions each experiment enrolled.  Repeated-row counts group on a digest of
+every column (NULLs equal), so an exact copy is found without a self-join and
+without shuffling whole rows, and every count is a map-side-combined aggregate
+that a hot key cannot overload.
 """
 
 from __future__ import annotations
@@ -18,9 +19,15 @@ from armscope.operators.cohort import Cohort, as_cohort, eligible_interactions,
 from armscope.spec import CONTROL_ARM, EXP_ARM, MISSING, Experiment
 
 
-def repeated_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct full row with ``copies``: how often it occurs."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+def repeated_rows(df: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per distinct full row: the columns ``keep`` and ``copies``, how often the row occurs.
+
+    Rows are told apart by a 256-bit digest, in which each value stands with its length and NULL as a dash.
+    """
+    values = [F.col(f"`{c}`").cast("string") for c in df.columns]
+    parts = [F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]
+    return (df.groupBy(F.unhex(F.sha2(F.concat(*parts), 256)).alias("_row"), *keep)
+            .agg(F.count(F.lit(1)).alias("copies")).drop("_row"))
 
 
 def input_validation_summary(tables: dict[str, DataFrame]) -> DataFrame:
@@ -28,7 +35,7 @@ def input_validation_summary(tables: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name, df in tables.items():
         sid, day = F.col("session_id"), parsed_day()
-        g = repeated_rows(df).agg(
+        g = repeated_rows(df, ["session_id", "date"]).agg(
             F.sum("copies").alias("rows"),
             F.sum(F.when(sid.isNull(), F.col("copies")).otherwise(0)).alias("null_session"),
             F.sum(F.when(sid == MISSING, F.col("copies")).otherwise(0)).alias("sentinel_session"),
@@ -45,7 +52,7 @@ def input_validation_summary(tables: dict[str, DataFrame]) -> DataFrame:
 def duplicate_session_rows(sessions: DataFrame) -> DataFrame:
     """Usable session ids with more than one row: rows, distinct date texts, exact-copy rows."""
     usable = sessions.where(F.col("session_id").isNotNull() & (F.col("session_id") != MISSING))
-    per_row = repeated_rows(usable)
+    per_row = repeated_rows(usable, ["session_id", "date"])
     return (per_row.groupBy("session_id")
             .agg(F.sum("copies").alias("rows"), F.count_distinct("date").alias("days"),
                  F.sum(F.col("copies") - 1).alias("identical_rows"))

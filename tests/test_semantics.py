@@ -156,3 +156,11 @@ def test_duplicating_rows_changes_no_count(tables):
     twice = _rows(metrics.daily_rates(s.unionByName(s), i.unionByName(i), EXP)
                   .where("metric <> 'navigation_only'"), cols)
     assert once == twice
+
+
+def test_repeated_rows_tell_null_from_text_and_keep_columns_apart(spark):
+    from armscope.operators.quality import repeated_rows
+
+    rows = spark.createDataFrame([("a", None, "x"), ("a", None, "x"), ("a", "-", "x"), ("a", "", "x"), ("a1:b", "", "x"),
+                                  ("a", "1:b", "x"), (None, None, None), (None, None, None)], "a string, b string, c string")
+    assert sorted(r.copies for r in repeated_rows(rows, ["a"]).collect()) == [1, 1, 1, 1, 2, 2]
