@@ -13,7 +13,8 @@ def local_alignments(queries: list[np.ndarray], targets: list[np.ndarray], band:
 
     Sequences hold word hashes.  Returns for each pair: equal words on the best
     path, and the aligned stretches of query and target (ends exclusive).  With
-    a band, paths stay within that many words of the pair's main diagonal.
+    a band, paths stay within that many words of the diagonals through the
+    pair's first and last words.
     Pairs of like length are aligned together, a query word at a time.
     """
     out: list = [(0, 0, 0, 0, 0)] * len(queries)
@@ -41,6 +42,7 @@ def _align(queries: list[np.ndarray], targets: list[np.ndarray], band: int | Non
     used_q = np.arange(rows) < np.array([len(a) for a in queries])[:, None]
     used_t = np.arange(width) < np.array([len(b) for b in targets])[:, None]
     column = np.arange(width + 1)
+    longer = np.array([len(b) - len(a) for a, b in zip(queries, targets)])[:, None]
     # A cell's path is one number: score, then equal words, then where the path began, so that one maximum keeps all.
     score = np.zeros((n, width + 1), np.int32)
     path = np.zeros((n, width + 1, 3), np.int32)  # equal words, first query word, first target word
@@ -51,7 +53,8 @@ def _align(queries: list[np.ndarray], targets: list[np.ndarray], band: int | Non
         same = (t == q[:, r, None]) & used_t & used_q[:, r, None]
         allowed = used_t & used_q[:, r, None]
         if band is not None:
-            allowed &= abs(column[:-1] - r) <= band
+            shift = column[:-1] - r
+            allowed &= (shift >= np.minimum(longer, 0) - band) & (shift <= np.maximum(longer, 0) + band)
         diagonal = score[:, :-1] + np.where(same, MATCH, MISMATCH)
         above = score[:, 1:] + GAP
         new = np.maximum(np.maximum(diagonal, above), 0) * allowed

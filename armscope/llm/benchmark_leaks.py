@@ -1,10 +1,11 @@
 """Documents that hold items of an evaluation benchmark, also when edited.
 
-An item's rare word triples are its seeds: they hardly occur elsewhere, so a
-document that shares one probably shares more.  The stretch of text round the
-seeds is aligned with the item (Smith-Waterman), and the share of the item's
-words found in order there is the coverage.  Edits between the seeds lower the
-coverage but don't hide a copy.
+Every word triple of an item is a seed, however often documents hold it: triples
+that are frequent because the item was copied often also lead to its edited
+copies.  The stretch of text round the seeds is aligned with the item
+(Smith-Waterman), and the share of the item's words found in order there is the
+coverage.  Edits between the seeds lower the coverage but don't hide a copy; one
+that keeps no three neighbouring words is not seen.
 """
 
 from __future__ import annotations
@@ -21,57 +22,18 @@ from armscope.llm.words import Words, slices, words
 from armscope.sources.tables import read_table
 
 SEED_WORDS = 3
-#: The share of an item's triples found in the documents, rarest first, that serve as seeds; equally rare ones all do.
-RARE_SHARE = 0.5
 #: A document holds an item when it has this share of the item's words in order.
 MIN_COVERAGE = 0.5
 #: Items looked for in one pass over the documents; more items take more passes.
 BLOCK_ITEMS = 5_000
 
 
-def _item_grams(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, item and place of each word triple of the items."""
+def item_index(found: Words) -> PassageIndex:
+    """The items by their word triples."""
     starts, hashes = found.windows(SEED_WORDS)
     owners = np.searchsorted(found.bounds, starts, "right") - 1
-    return hashes, owners, starts - found.bounds[owners]
-
-
-def corpus_counts(docs: DataFrame, grams: np.ndarray) -> np.ndarray:
-    """How often each of the given word triples (sorted hashes) occurs in column text of all docs."""
-    sent = docs.sparkSession.sparkContext.broadcast(grams)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = sent.value
-        maybe = np.zeros(1 << 20, bool)
-        maybe[known >> np.uint64(44)] = True
-        total = np.zeros(len(known), np.int64)
-        for batch in slices(batches):
-            hashes = words(batch.column(0), lower=True).windows(SEED_WORDS)[1]
-            hashes = hashes[maybe[hashes >> np.uint64(44)]]
-            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            total += np.bincount(place[known[place] == hashes], minlength=len(known))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["gram", "n"])
-
-    found = (docs.select("text").mapInArrow(count, "gram int, n long")
-             .groupBy("gram").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(len(grams), np.int64)
-    counts[found["gram"].to_numpy()] = found["n"].to_numpy()
-    return counts
-
-
-def item_index(docs: DataFrame, found: Words) -> PassageIndex:
-    """The items by their rare triples, as rare as they are in docs."""
-    hashes, owners, places = _item_grams(found)
-    grams, which = np.unique(hashes, return_inverse=True)
-    counts = corpus_counts(docs, grams)[which] if len(grams) else np.zeros(0, np.int64)
-    held = counts > 0  # a triple that only edited copies lack must not crowd out those that they have
-    hashes, owners, places, counts = hashes[held], owners[held], places[held], counts[held]
-    order = np.lexsort((counts, owners))
-    first, sizes = np.searchsorted(owners[order], owners), np.bincount(owners)[owners] if len(owners) else owners
-    rare = counts <= counts[order][first + np.ceil(sizes * RARE_SHARE).astype(np.int64) - 1]
     passages = [found.hashes[a:b] for a, b in zip(found.bounds, found.bounds[1:])]
-    return PassageIndex(passages, SEED_WORDS, hashes[rare], owners[rare], places[rare])
+    return PassageIndex(passages, SEED_WORDS, hashes, owners, starts - found.bounds[owners])
 
 
 def with_leaks(docs: DataFrame, items: DataFrame, text: str = "text", leaks: str = "leaks",
@@ -95,8 +57,7 @@ def with_leaks(docs: DataFrame, items: DataFrame, text: str = "text", leaks: str
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         if not chosen.num_rows:
             continue
-        index = item_index(docs.select(docs[text].alias("text")),
-                           words(chosen["text"].combine_chunks(), lower=True))
+        index = item_index(words(chosen["text"].combine_chunks(), lower=True))
         sent = docs.sparkSession.sparkContext.broadcast((index, chosen["item_id"].to_pylist()))
 
         def find(batches: Iterable[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:

@@ -170,6 +170,15 @@ def test_edited_benchmark_items_are_found_and_clean_texts_are_not(spark):
     assert {(r.doc_id, x.item_id) for r in found.collect() for x in r.leaks} == {(i, i) for i in range(20)}
 
 
+def test_edited_items_are_found_beside_verbatim_copies(spark):
+    """The texts are made up for the test; each edited copy keeps little more than half of its item."""
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(30))) for i in range(5)]
+    rows = [(i, f"before {text} after") for i, text in items]
+    rows += [(10 + i, " ".join(text.split()[:16] + ["other"] * 14)) for i, text in items]
+    found = benchmark_leaks.with_leaks(odd_docs(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, x.item_id) for r in found.collect() for x in r.leaks} == {(i + d, i) for i in range(5) for d in (0, 10)}
+
+
 def test_license_spans(spark):
     text = "some é words\nReleased under the MIT License. more words"
     rows = [(1, text), (2, "a license to write under the sun"), (3, None), (4, "")]
