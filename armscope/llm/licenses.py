@@ -66,6 +66,7 @@ def with_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
                   licenses: str = "licenses", min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """All rows and columns of docs with a column that lists the license templates found in the text.
 
+    A template that stands in the text several times has an entry for each place.
     Each entry has the license's name, the template's number, the matched share
     of its words and the bytes of the text that it takes.  Letter case A-Z doesn't count.  A null or empty text has none.  A column of
     docs that already has the name of the new one is replaced.
@@ -80,7 +81,7 @@ def with_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
         index = template_index([t for _, t in templates])
         for batch in slices(batches, text):
             rows: list[list] = [[] for _ in range(batch.num_rows)]
-            for f in index.find(words(batch.column(position), lower=True, symbols=True), min_coverage):
+            for f in index.find_all(words(batch.column(position), lower=True, symbols=True), min_coverage):
                 rows[f.text].append(dict(zip([n for n, _ in fields], (templates[f.passage][0], f.passage, f.coverage,
                                                                       f.start, f.end))))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, pa.list_(pa.struct(fields)))],

@@ -187,3 +187,12 @@ def test_license_spans(spark):
     assert one.license == "MIT" and one.coverage == 1
     assert text.encode()[one.start:one.end] == b"Released under the MIT License."
     assert not (found[2] or found[3] or found[4])
+
+
+def test_every_place_of_a_repeated_notice_is_listed(spark):
+    notice, edited = "Released under the MIT License.", "Released under the new MIT License."
+    texts = [f"{notice} some code {edited}\n{notice}{notice} more code " + "word " * 500 + notice, f"{notice}\n" * 3_000]
+    found = {r.doc_id: r.licenses for r in with_licenses(odd_docs(spark, list(enumerate(texts)))).collect()}
+    for i, text in enumerate(texts):
+        want = [m.span() for m in re.finditer("Released under the (new )?MIT License.", text)]
+        assert [(x.start, x.end) for x in found[i] if x.template == 0] == want
