@@ -1,9 +1,10 @@
 """License notices in texts, with how much of each is there and where.
 
-Templates are known by winnowed fingerprints: of every few neighbouring word
-runs the one with the smallest hash.  An inverted index from fingerprints to
-templates picks candidates, and an alignment within a narrow band reports the
-matched share and the span.
+Templates are known by their pairs of neighbouring words.  An inverted index
+from pairs to templates picks candidates, and an alignment within a narrow band
+reports the matched share and the span.  All pairs count: a notice that lacks or
+changes three words in ten may share no longer run with its template, and only
+one pair.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from armscope.llm.passages import PassageIndex
 from armscope.llm.words import slices, words
 from armscope.sources.tables import read_table
 
-#: Words in a fingerprint, and neighbouring runs of which one is kept: a shared stretch of 5 words is always seen.
-RUN_WORDS, WINNOW = 3, 3
+#: Words in a run that leads to a template.  k words of a template with e others missing or changed stand in e + 1 runs
+#: at most, so one of them has two words while k > e + 1; that holds for all templates at MIN_COVERAGE.  A notice with
+#: words inserted between all of its own is not seen.
+RUN_WORDS = 2
 BAND = 8
 MIN_COVERAGE = 0.7
 
@@ -44,22 +47,13 @@ TEMPLATES = (
 )
 
 
-def winnowed(hashes: np.ndarray) -> np.ndarray:
-    """Places of the smallest of every WINNOW neighbouring hashes; the last of equal ones."""
-    if len(hashes) <= WINNOW:
-        return np.array([len(hashes) - 1 - hashes[::-1].argmin()] if len(hashes) else [], np.int64)
-    groups = np.lib.stride_tricks.sliding_window_view(hashes, WINNOW)[:, ::-1]
-    return np.unique(np.arange(len(groups)) + WINNOW - 1 - groups.argmin(1))
-
-
 def template_index(texts: list[str]) -> PassageIndex:
-    """The templates by their fingerprints."""
+    """The templates by their word pairs."""
     found = words(pa.array(texts, pa.string()), lower=True, symbols=True)
     passages = [found.hashes[a:b] for a, b in zip(found.bounds, found.bounds[1:])]
     starts, hashes = found.windows(RUN_WORDS)
     owner = np.searchsorted(found.bounds, starts, "right") - 1
-    kept = np.concatenate([np.flatnonzero(owner == i)[winnowed(hashes[owner == i])] for i in range(len(texts))])
-    return PassageIndex(passages, RUN_WORDS, hashes[kept], owner[kept], (starts - found.bounds[owner])[kept], BAND)
+    return PassageIndex(passages, RUN_WORDS, hashes, owner, starts - found.bounds[owner], BAND)
 
 
 def with_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, text: str = "text",

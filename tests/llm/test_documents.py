@@ -13,7 +13,7 @@ from sentencepiece import sentencepiece_model_pb2
 from armscope.llm import benchmark_leaks, personal_data, quality
 from armscope.llm.alignment import local_alignments
 from armscope.llm.host_rules import SYMBOLS, host_filtered
-from armscope.llm.licenses import with_licenses
+from armscope.llm.licenses import MIN_COVERAGE, TEMPLATES, with_licenses
 from armscope.llm.pieces import Normalizer, encoded
 from armscope.llm.shards import sharded
 from tests.llm.texts import WORD, odd_docs, odd_rows
@@ -196,3 +196,18 @@ def test_every_place_of_a_repeated_notice_is_listed(spark):
     for i, text in enumerate(texts):
         want = [m.span() for m in re.finditer("Released under the (new )?MIT License.", text)]
         assert [(x.start, x.end) for x in found[i] if x.template == 0] == want
+
+
+def test_notices_edited_up_to_the_coverage_limit_are_found(spark):
+    """Each template with as many words changed as the limit allows, evenly spread, and short ones with any word missing."""
+    rows = []
+    for number, (_, text) in enumerate(TEMPLATES):
+        parts = re.findall(r"\w+|[^\w\s]+", text)
+        edits = int(len(parts) * (1 - MIN_COVERAGE) + 1e-9)
+        changed = {(2 * k + 1) * len(parts) // (2 * edits) for k in range(edits)}
+        rows.append((number, " ".join("other" if i in changed else w for i, w in enumerate(parts))))
+        if edits == 1:
+            rows += [(number, " ".join(parts[:i] + parts[i + 1:])) for i in range(len(parts))]
+    found = with_licenses(odd_docs(spark, rows)).collect()
+    assert len(found) == len(rows)
+    assert [r.text for r in found if r.doc_id not in {x.template for x in r.licenses}] == []
