@@ -3,8 +3,8 @@
 A stage takes (spark, docs, folder of the source tables) and returns the
 documents it keeps, with the columns they came with; the last returns token
 ids.  Extra columns pass through unchanged.  Documents with a null text count
-as empty.  Decisions about a document go by its doc_id, so rows that repeat an
-id stay or go together.
+as empty.  Each row is a document of its own, also where rows repeat an id or
+have none.
 """
 
 from __future__ import annotations
@@ -30,9 +30,12 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the smallest id; those without an id all stay."""
-    others = duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(stored(others, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates keep one row: that with the smallest id, or any one where ids are equal or missing."""
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = duplicate_groups(numbered.select(place.alias("place"), "text"), "place")
+    others = groups.where("doc_id._row != component_id._row").select("doc_id._row")
+    return numbered.join(stored(others, "near-duplicates"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

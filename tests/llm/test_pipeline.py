@@ -1,6 +1,7 @@
 """The stages keep clean documents and their columns, and take odd rows and empty tables."""
 
 import os
+from collections import Counter
 
 import corpus_pipeline
 from armscope.llm.tables import stored
@@ -16,3 +17,11 @@ def test_stages_return_the_documents_columns(spark, data_dir):
             assert docs.count() <= before
             if name != corpus_pipeline.STAGES[-1][0]:
                 assert docs.columns == columns
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, data_dir):
+    a, b, c, d = (" ".join(f"{letter}{k}" for k in range(40)) for letter in "abcd")
+    rows = [(1, a), (2, a + " more"), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a), (4, ""), (4, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, odd_docs(spark, rows), os.path.join(data_dir, "sf0.01"))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        [(1, a), (2, b), (3, c), (None, d), (4, ""), (4, None)])
