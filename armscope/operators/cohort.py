@@ -109,12 +109,14 @@ def _eligible(df: DataFrame, cohort: Cohort, keep: list[str]) -> DataFrame:
             .where(F.col("arm").isNotNull()))
 
 
-def eligible_sessions(sessions: DataFrame, cohort: Cohort) -> DataFrame:
+def eligible_sessions(sessions: DataFrame, cohort: Cohort, extra=()) -> DataFrame:
     """Eligible session rows: experiment_id, arm, day, session_id, addon_version, unload_reason.
 
     Repeated rows stay repeated; this is the base of every denominator.
+    ``extra`` names further input columns to keep (such as ``client_id``).
     """
-    return _eligible(sessions, cohort, ["session_id", "addon_version", "unload_reason"])
+    keep = ["session_id", "addon_version", "unload_reason"]
+    return _eligible(sessions, cohort, [*keep, *[c for c in extra if c not in keep]])
 
 
 def eligible_interactions(interactions: DataFrame, cohort: Cohort, events=EVENTS, extra=()) -> DataFrame:

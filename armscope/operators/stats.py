@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from armscope.functions import distributions
-from armscope.functions.distributions import days_for_power, t_test_power, t_two_sided_p
+from armscope.functions.distributions import days_for_power, t_quantile, t_test_power, t_two_sided_p
 from armscope.spec import CONTROL_ARM, DEFAULT_ALPHA, EXP_ARM
 
 # Executors need not have this package installed: the UDFs below and the
@@ -43,6 +43,11 @@ def _welch_p(t: pd.Series, df: pd.Series) -> pd.Series:
                       for a, b in zip(t, df)], dtype="float64")
 
 
+@pandas_udf(T.DoubleType())
+def _t_quantile(p: pd.Series, df: pd.Series) -> pd.Series:
+    return pd.Series([None if pd.isna(b) else t_quantile(float(a), float(b)) for a, b in zip(p, df)], dtype="float64")
+
+
 @pandas_udf(T.DoubleType())
 def _power(d: pd.Series, n1: pd.Series, n2: pd.Series, alpha: pd.Series) -> pd.Series:
     return pd.Series([None if pd.isna(e) else t_test_power(float(e), float(a), float(b), float(al))
@@ -114,6 +119,25 @@ def statistics_from_moments(moments: DataFrame, alpha: float | Column = DEFAULT_
             .withColumn("power", _power("effect_size", nc.cast("double"), ne.cast("double"), alpha_col)))
 
 
+def with_welch_interval(estimates: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """Add low, high and p_value to estimated differences of two arms.
+
+    ``estimates`` has ``difference``, ``control_n`` and ``exp_n``, and the
+    squared standard errors of the arms' own estimates, ``control_error`` and
+    ``exp_error``.  All three are NULL where an arm has fewer than two
+    observations or an error is NULL, or where both errors are 0.
+    """
+    a, b = F.col("control_error"), F.col("exp_error")
+    known = (F.col("control_n") >= 2) & (F.col("exp_n") >= 2) & (a + b > 0)
+    df = F.pow(a + b, 2) / (F.pow(a, 2) / (F.col("control_n") - 1) + F.pow(b, 2) / (F.col("exp_n") - 1))
+    out = estimates.withColumn("_s", F.when(known, F.sqrt(a + b))).withColumn("_df", F.when(known, df))
+    reach = F.col("_s") * _t_quantile(F.lit((1 + confidence) / 2), F.col("_df"))
+    return (out.withColumn("p_value", _welch_p(F.col("difference") / F.col("_s"), F.col("_df")))
+            .withColumn("_reach", reach)
+            .withColumn("low", F.col("difference") - F.col("_reach")).withColumn("high", F.col("difference") + F.col("_reach"))
+            .drop("_s", "_df", "_reach"))
+
+
 def compare_arms(observations: DataFrame, by, arm: str = "arm", value: str = "ratio",
                  alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """All arm-comparison statistics, one row per group with at least one observation."""

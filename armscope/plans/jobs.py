@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from armscope.operators import approx, cohort, metrics, quality, stats
-from armscope.plans import pipelines, refresh, report
+from armscope.plans import client_reports, pipelines, refresh, report
 from armscope.sources import logs, results
 from armscope.sources.tables import read_table
 from armscope.spec import (
@@ -356,6 +356,37 @@ def restartable_experiment_runs(spark: SparkSession, root: str, out: str | None
     return results.read_published(spark, out, columns)
 
 
+# --- clients as the independent unit -------------------------------------------
+
+def _client_arms(spark, root, job) -> DataFrame:
+    """Each client's arm, saved with a side table of the clients found in both arms of an experiment."""
+    out = results.work_folder(spark, job)
+    arms = results.saved(client_reports.client_arms(_t(spark, root, "sessions"), _specs(spark, root)), f"{out}/client_arms")
+    arms.where(F.col("arm").isNull()).select("experiment_id", "client_id").write.parquet(f"{out}/clients_in_both_arms")
+    return arms
+
+
+def client_level_report(spark: SparkSession, root: str) -> DataFrame:
+    """Arms of every valid experiment compared over clients instead of days."""
+    arms = _client_arms(spark, root, "client_level_report")
+    return client_reports.client_level_report(_t(spark, root, "sessions"), _t(spark, root, "interactions"),
+                                              _specs(spark, root), arms)
+
+
+def segment_effect_screen(spark: SparkSession, root: str) -> DataFrame:
+    """Effects of every valid experiment within countries, locales, systems and browser versions."""
+    arms = _client_arms(spark, root, "segment_effect_screen")
+    return client_reports.segment_effect_screen(_t(spark, root, "sessions"), _t(spark, root, "interactions"),
+                                                _specs(spark, root), arms)
+
+
+def pre_period_adjusted_report(spark: SparkSession, root: str) -> DataFrame:
+    """Arms of every valid experiment compared after removing what clients' earlier behaviour explains."""
+    arms = _client_arms(spark, root, "pre_period_adjusted_report")
+    return client_reports.pre_period_adjusted_report(_t(spark, root, "sessions"), _t(spark, root, "interactions"),
+                                                     _specs(spark, root), arms)
+
+
 # --- approximate counts --------------------------------------------------------
 
 def approx_daily_sessions(spark: SparkSession, root: str, experiment_id: str = DEFAULT_EXPERIMENT) -> DataFrame:

@@ -23,13 +23,13 @@ REPORT_COLUMNS = ["metric", "control_days", "exp_days", "control_mean", "exp_mea
 METRIC_TABLE_COLUMNS = ["experiment_id", "position", "label", "alpha", "power", "p_value"]
 
 
-def _experiment_ids(spark: SparkSession, cohort: Cohort) -> DataFrame:
+def experiment_ids(spark: SparkSession, cohort: Cohort) -> DataFrame:
     if isinstance(cohort, Experiment):
         return spark.createDataFrame([(cohort.experiment_id,)], "experiment_id string")
     return as_cohort(cohort).ids(spark)
 
 
-def _metric_grid(ids: DataFrame, metrics=METRICS) -> DataFrame:
+def metric_grid(ids: DataFrame, metrics=METRICS) -> DataFrame:
     arr = F.array(*[F.lit(m) for m in metrics])
     return ids.select("experiment_id", F.posexplode(arr).alias("_pos", "metric"))
 
@@ -44,7 +44,7 @@ def report_from_rates(rates: DataFrame, ids: DataFrame, alpha: float = DEFAULT_A
                       metrics=METRICS) -> DataFrame:
     """Six comparison rows per experiment id from its daily rates; days counted per arm."""
     stats = statistics_from_moments(arm_moments(rates, ["experiment_id", "metric"]), alpha)
-    grid = _metric_grid(ids, metrics)
+    grid = metric_grid(ids, metrics)
     # The grid has six rows per experiment, so it is broadcast to the tiny statistics.
     out = F.broadcast(grid).join(stats, ["experiment_id", "metric"], "left")
     return (out.select("experiment_id", "_pos", "metric",
@@ -63,7 +63,7 @@ def experiment_report(sessions: DataFrame, interactions: DataFrame, cohort: Coho
         alpha = cohort.alpha if isinstance(cohort, Experiment) else DEFAULT_ALPHA
     rates = daily_rates(sessions, interactions, cohort, fill_zero_days=fill_zero_days,
                         strict_navigation=strict_navigation, loaded_counts=loaded_counts)
-    return report_from_rates(rates, _experiment_ids(sessions.sparkSession, cohort), alpha)
+    return report_from_rates(rates, experiment_ids(sessions.sparkSession, cohort), alpha)
 
 
 def per_version_report(sessions: DataFrame, interactions: DataFrame, cohort: Cohort, *,

@@ -54,6 +54,12 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/armscope/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table and read it back, so that later steps start from its files."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
