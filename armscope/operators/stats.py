@@ -15,6 +15,7 @@ the relative difference undefined.
 
 from __future__ import annotations
 
+import math
 import sys
 
 import pandas as pd
@@ -54,6 +55,12 @@ def _power(d: pd.Series, n1: pd.Series, n2: pd.Series, alpha: pd.Series) -> pd.S
                       for e, a, b, al in zip(d, n1, n2, alpha)], dtype="float64")
 
 
+@pandas_udf(T.DoubleType())
+def chi_square_tail(value: pd.Series) -> pd.Series:
+    """Upper tail of the chi-square distribution with one degree of freedom."""
+    return pd.Series([None if pd.isna(v) else math.erfc(math.sqrt(v / 2)) for v in value], dtype="float64")
+
+
 @pandas_udf(T.LongType())
 def _days_for_power(d: pd.Series, target: pd.Series, alpha: pd.Series) -> pd.Series:
     return pd.Series([None if pd.isna(e) else days_for_power(float(e), float(t), float(a))

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from armscope.operators import approx, cohort, metrics, quality, stats
-from armscope.plans import client_reports, pipelines, refresh, report
+from armscope.operators import approx, changepoints, cohort, metrics, quality, stats
+from armscope.plans import client_reports, enrolment, pipelines, refresh, report
 from armscope.sources import logs, results
 from armscope.sources.tables import read_table
 from armscope.spec import (
@@ -37,6 +37,9 @@ SECOND_EXPERIMENT = "exp-012-highlights-v2"
 # Arrival cutoff of the first publication in the late-row job: 2016-10-13 00:00 UTC, in ms.
 LATE_CUTOFF_MS = 1476316800000
 
+# Planned share of clients in the experiment arm, where it differs from the usual one.
+PLANNED_SHARES = {DEFAULT_EXPERIMENT: 0.2}
+
 SESSION_VIEW = ["session_id", "date", "experiment_id", "addon_version", "unload_reason"]
 RATE_VIEW = ["metric", "arm", "day", "numerator", "sessions", "ratio"]
 OBSERVATION_KEY = ["analysis_id", "metric"]
@@ -387,6 +390,24 @@ def pre_period_adjusted_report(spark: SparkSession, root: str) -> DataFrame:
                                                      _specs(spark, root), arms)
 
 
+def client_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each arm's clients active again, by days since their start."""
+    arms = _client_arms(spark, root, "client_retention")
+    return enrolment.client_retention(_t(spark, root, "sessions"), _specs(spark, root), arms)
+
+
+def sample_ratio_check(spark: SparkSession, root: str, planned: dict[str, float] | None = None) -> DataFrame:
+    """Test of every experiment's enrolment against the planned split, overall and by start day."""
+    arms = _client_arms(spark, root, "sample_ratio_check")
+    return enrolment.sample_ratio_check(_specs(spark, root), arms, PLANNED_SHARES if planned is None else planned)
+
+
+def always_valid_report(spark: SparkSession, root: str) -> DataFrame:
+    """Arms of every valid experiment compared day by day, valid at every look."""
+    arms = _client_arms(spark, root, "always_valid_report")
+    return enrolment.always_valid_report(_t(spark, root, "sessions"), _t(spark, root, "interactions"), _specs(spark, root), arms)
+
+
 # --- approximate counts --------------------------------------------------------
 
 def approx_daily_sessions(spark: SparkSession, root: str, experiment_id: str = DEFAULT_EXPERIMENT) -> DataFrame:
@@ -448,6 +469,11 @@ def rate_summary(spark: SparkSession, root: str) -> DataFrame:
     return stats.summarize(_observations(spark, root), ["analysis_id", "metric", "arm"])
 
 
+def rate_changepoints(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a daily rate jumps to a new level, with the means before and after."""
+    return changepoints.changepoints(_observations(spark, root), ["analysis_id", "metric", "arm"])
+
+
 def _compared(spark, root) -> DataFrame:
     return stats.compare_arms(_observations(spark, root), OBSERVATION_KEY)
 

@@ -29,9 +29,9 @@ def experiment_ids(spark: SparkSession, cohort: Cohort) -> DataFrame:
     return as_cohort(cohort).ids(spark)
 
 
-def metric_grid(ids: DataFrame, metrics=METRICS) -> DataFrame:
+def metric_grid(ids: DataFrame, metrics=METRICS, extra=()) -> DataFrame:
     arr = F.array(*[F.lit(m) for m in metrics])
-    return ids.select("experiment_id", F.posexplode(arr).alias("_pos", "metric"))
+    return ids.select("experiment_id", *extra, F.posexplode(arr).alias("_pos", "metric"))
 
 
 def comparison_series(rates: DataFrame) -> DataFrame:
