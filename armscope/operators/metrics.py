@@ -222,6 +222,38 @@ def rates_from_eligible(elig_sessions: DataFrame, elig_interactions: DataFrame,
                        (F.lit(100.0) * F.col("numerator") / F.col("sessions")).alias("ratio"))
 
 
+def weekly_rates(sessions: DataFrame, interactions: DataFrame, cohort: Cohort) -> DataFrame:
+    """Rates with seven successive days as one observation, so that day-of-week cycles are gone.
+
+    Weeks are counted from each experiment's first day; one that would run past
+    its last day is left out.  A session counts once a week, in the denominator
+    and for each metric.  Weeks without sessions or without the metric have no
+    row.  Columns: experiment_id, metric, arm, week_start, numerator, sessions,
+    ratio.
+    """
+    from armscope.operators.cohort import eligible_interactions, eligible_sessions
+
+    cohort = as_cohort(cohort)
+    rows = eligible_sessions(sessions, cohort)
+    ended = navigation_only_sessions(session_activity(rows, loaded_interaction_counts(interactions, cohort)))
+    key = ["experiment_id", "arm", "day", "session_id"]
+    every = (rows.select(*key, F.lit("sessions").alias("metric"))
+             .unionByName(eligible_interactions(interactions, cohort).select(*key, F.col("event").alias("metric")))
+             .unionByName(ended.select(*key, F.lit(NAVIGATION_ONLY).alias("metric"))))
+    specs = F.broadcast(cohort.to_specs(sessions.sparkSession).select("experiment_id", "first_day", "last_day"))
+    start = F.date_add("first_day", (F.floor(F.datediff("day", "first_day") / 7) * 7).cast("int"))
+    weeks = (every.join(specs, "experiment_id").withColumn("week_start", start)
+             .where(F.date_add("week_start", 6) <= F.col("last_day"))
+             .select("experiment_id", "arm", "week_start", "metric", "session_id").distinct())
+    counts = weeks.groupBy("experiment_id", "arm", "week_start").agg(
+        *[F.count(F.when(F.col("metric") == m, F.lit(1))).alias(m) for m in ("sessions", *METRICS)])
+    pairs = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("numerator")) for m in METRICS])).alias("_m")
+    return (counts.where(F.col("sessions") > 0).select("experiment_id", "arm", "week_start", "sessions", pairs)
+            .where(F.col("_m.numerator") > 0)
+            .select("experiment_id", "_m.metric", "arm", "week_start", "_m.numerator", "sessions",
+                    (F.lit(100.0) * F.col("_m.numerator") / F.col("sessions")).alias("ratio")))
+
+
 def daily_rates(sessions: DataFrame, interactions: DataFrame, cohort: Cohort, *,
                 fill_zero_days: bool = False, strict_navigation: bool = False,
                 loaded_counts: DataFrame | None = None, events=EVENTS, by=()) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from armscope.operators import approx, changepoints, cohort, metrics, quality, stats
-from armscope.plans import client_reports, enrolment, pipelines, refresh, report
-from armscope.sources import logs, results
+from armscope.plans import client_reports, durations, enrolment, pipelines, refresh, report
+from armscope.sources import days, logs, results
 from armscope.sources.tables import read_table
 from armscope.spec import (
     Experiment,
@@ -172,6 +172,11 @@ def malformed_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return logs.malformed_lines(_t(spark, root, "log_lines"))
 
 
+def strict_log_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load log files whole or not at all; one row per file tells which, and names its first malformed line."""
+    return pipelines.load_whole_files(_t(spark, root, "log_lines"), results.work_folder(spark, "strict_log_load"))
+
+
 def log_ingest_to_tables(spark: SparkSession, root: str) -> DataFrame:
     """Ingest every raw line into month-partitioned tables; rows written per kind and month."""
     out = results.work_folder(spark, "log_ingest")
@@ -261,6 +266,11 @@ def experiment_daily_rates(spark: SparkSession, root: str, experiment_id: str =
     return _rates(spark, root, experiment_id).select(*RATE_VIEW)
 
 
+def weekly_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Rates of every valid experiment with a week as the observation."""
+    return metrics.weekly_rates(_t(spark, root, "sessions"), _t(spark, root, "interactions"), _specs(spark, root))
+
+
 def all_experiments_daily_rates(spark: SparkSession, root: str) -> DataFrame:
     """Daily series of every valid experiment in one plan."""
     return metrics.daily_rates(_t(spark, root, "sessions"), _t(spark, root, "interactions"), _specs(spark, root))
@@ -295,6 +305,19 @@ def late_row_rate_refresh(spark: SparkSession, root: str, experiment_id: str = D
     return results.read_latest(spark, out, first.schema).select(*RATE_VIEW)
 
 
+def telemetry_by_day(spark: SparkSession, root: str, cutoff_ms: int = LATE_CUTOFF_MS) -> DataFrame:
+    """Keep both telemetry tables by day: first the rows arrived by the cutoff, then the late ones, added to their days."""
+    out, counts = results.work_folder(spark, "telemetry_by_day"), None
+    for name in ("sessions", "interactions"):
+        table, path = _t(spark, root, name), f"{out}/{name}"
+        early = refresh.arrived_by(cutoff_ms)
+        days.add_load(table.where(early), path, 1)
+        days.add_load(table.where(~early), path, 2)
+        found = days.rows_by_day(days.read_days(spark, path, table.schema)).select(F.lit(name).alias("source"), "*")
+        counts = found if counts is None else counts.unionByName(found)
+    return counts
+
+
 # --- reports -----------------------------------------------------------------
 
 def experiment_report(spark: SparkSession, root: str, experiment_id: str = DEFAULT_EXPERIMENT) -> DataFrame:
@@ -359,6 +382,12 @@ def restartable_experiment_runs(spark: SparkSession, root: str, out: str | None
     return results.read_published(spark, out, columns)
 
 
+def session_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and high session durations per experiment and arm, by day and in all."""
+    summaries = durations.daily_summaries(_t(spark, root, "sessions"), _specs(spark, root))
+    return durations.duration_quantiles(results.saved(summaries, f"{results.work_folder(spark, 'session_durations')}/daily"))
+
+
 # --- clients as the independent unit -------------------------------------------
 
 def _client_arms(spark, root, job) -> DataFrame:
