@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from armscope.llm.running import looked_up
 from armscope.llm.tables import stored
 
 
@@ -29,8 +30,9 @@ def components(links: DataFrame) -> DataFrame:
     before, now = None, _state(links)
     while before != now and now[0]:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        links = _links(both.join(lowest, "a").where("b > a"), "b", "low")
+        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"), F.count(F.lit(1)).alias("n"))
+        # A large group's links meet at its root, which would land in one task.
+        links = _links(looked_up(both, lowest, ["a"], "n", 2 * now[0]).where("b > a"), "b", "low")
         lowest = links.groupBy("a").agg(F.min("b").alias("low"))
         moved = links.join(lowest, "a")
         links = stored(_links(moved.select("b", "low").unionByName(lowest.select(F.col("a").alias("b"), "low")),

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armscope.llm.running import SUM, XOR, running
+from armscope.llm.running import SUM, XOR, looked_up, running
 from armscope.llm.tables import stored
 
 #: Levels of a band.
@@ -30,8 +30,6 @@ BAND = 8
 PART_TURNS = 1024
 #: Conversation ids joined into one text before they are hashed in order.
 ENDS_RANGE = 4096
-#: A parent with more than this share of all nodes as children is looked up by broadcast; there are fewer than PARENTS.
-PARENTS = 1000
 
 
 def numbered_turns(turns: DataFrame, *ties: str) -> DataFrame:
@@ -176,16 +174,9 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
                                     .selectExpr("0L as a", "0L as b", "n_leaves", "saved_tokens"))
     whole = (nodes.drop("n_leaves", "saved_tokens").join(totals, ["a", "b"])
              .join(ends_digests(ends), ["a", "b"], "left"))
-    return _with_parents(whole, nodes, n).select(
+    parents = nodes.select(F.col("a").alias("pa"), F.col("b").alias("pb"), F.col("conv_id").alias("parent_conv_id"), "n_children")
+    below = looked_up(whole.where("place > 0"), parents, ["pa", "pb"], "n_children", n)
+    top = whole.where("place = 0").withColumn("parent_conv_id", F.lit(None).cast("long"))
+    return below.unionByName(top).select(
         "conv_id", F.col("place").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"))
-
-
-def _with_parents(rows: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
-    """rows with parent_conv_id; parents of very many nodes aren't join keys of a shuffle."""
-    parents = nodes.select(F.col("a").alias("pa"), F.col("b").alias("pb"), F.col("conv_id").alias("parent_conv_id"), "n_children")
-    busy = F.col("n_children") > n / PARENTS
-    near = rows.join(F.broadcast(parents.where(busy).drop("n_children")), ["pa", "pb"], "left")
-    near = near.withColumn("_done", F.col("parent_conv_id").isNotNull() | (F.col("place") == 0))
-    rest = near.where("not _done").drop("parent_conv_id").join(parents.where(~busy).drop("n_children"), ["pa", "pb"])
-    return near.where("_done").unionByName(rest)

@@ -1,8 +1,4 @@
-"""Running totals over groups of any size, also where one group holds much of the table.
-
-A group is cut into parts.  The parts' own totals are added up first, so a part
-only has to know what comes before it, and no task handles a whole group.
-"""
+"""Running totals and joins that no task has to do alone where one key holds much of the table."""
 
 from __future__ import annotations
 
@@ -18,6 +14,9 @@ def running(rows: DataFrame, group: list[str], part: Column, order: list[Column
             **values: Column) -> DataFrame:
     """rows with one new column per value: its total from the group's first row to this one.
 
+    A group is cut into parts.  The parts' own totals are added up first, so a
+    part only has to know what comes before it, and no task handles a whole group.
+
     part is a whole number, never null, that doesn't fall in the group's order;
     order decides within a part.  Group columns must not be null.  rows is read
     twice, so it should be a stored table or cheap to make.
@@ -33,3 +32,21 @@ def running(rows: DataFrame, group: list[str], part: Column, order: list[Column
     kept = [c for c in rows.columns if c != "_part" and not c.startswith("_value_")]
     return rows.join(before, keys, "left").select(*kept, *[
         combined(F.coalesce(f"_before_{n}", F.lit(0)), total(f"_value_{n}").over(here)).alias(n) for n in values])
+
+
+#: A key counts as busy when more than this share of the rows has it, so there are fewer busy keys than this.
+BUSY_KEYS = 1000
+
+
+def looked_up(rows: DataFrame, table: DataFrame, keys: list[str], uses: str, total: int) -> DataFrame:
+    """rows joined with the columns of table, which has each of keys once; rows without a match go.
+
+    The column `uses` of table says how many of the `total` rows have the key.
+    Busy keys, fewer than BUSY_KEYS, are looked up by broadcast, so only the
+    rest is shuffled by key.  uses itself isn't kept.
+    """
+    busy = F.col(uses) > total / BUSY_KEYS
+    near = rows.join(F.broadcast(table.where(busy).drop(uses).withColumn("_found", F.lit(True))), keys, "left")
+    new = [c for c in table.columns if c != uses and c not in keys]
+    rest = near.where(F.col("_found").isNull()).drop("_found", *new).join(table.where(~busy).drop(uses), keys)
+    return near.where("_found").drop("_found").unionByName(rest)
