@@ -82,7 +82,7 @@ EXAMPLES = (
     "paid with {card:5100123412341234} yesterday",
     "number {card:4000-1234-5678-9017}, code unknown",
     "her {card:378212345678901} was declined",
-    "the words {card:9807915762804490} stand alone here",
+    "the digits {card:3529000011112225} were read out twice",
     "use {card:6011 000012345678} for the deposit",
     "call {phone:+1 (212) 555-0147} after six",
     "phone {phone:+44 20 7946 0958}, ask for room 12",
@@ -90,14 +90,16 @@ EXAMPLES = (
     "my number is {phone:212-555-0101} at work",
     "ring {phone:+49 30 5550 123} today",
     "fax {phone:0049 30 5550123} still works",
-    "Licensed under the Apache License, Version 2.0.",
+    "read the Handbook of Harbours, Edition 2.0, first.",
     "Licensed under CC BY-NC 4.0. All rights reserved.",
-    "the GNU General Public License, version 3.",
+    "the Sailors' Common Rule Book, version 3.",
     "in 2016 there were 1,204 visits and 37 returns",
     "see page 12, figure 3.4.1, and table 7",
     "released 2021-04-30 at 10:45:12 as build 1.20.3",
     "it costs $19.99 or 3 for 50.00 in total",
     "room 101, floor 3, from 9 to 17",
+    "the index went from 1204.5 down to 98.25 points",
+    "a gain of 37.75 after a loss of 612.4 in May",
     "population 1204500 in 1998 and 1310000 in 2008",
     'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567" is a key',
     "follow @example and @news for more",
