@@ -84,6 +84,25 @@ def write_archives(pages: DataFrame, path: str, compression: str = "none", **col
      .text(path))
 
 
+#: What Spark's connectors call stores that the archive reader knows by another name.
+SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
+def reader_uri(path: str) -> str:
+    """The path as the archive reader's file systems name it."""
+    scheme, mark, rest = path.partition("://")
+    return SCHEMES.get(scheme, scheme) + mark + rest
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds path, and the path within it.
+
+    Credentials come from the environment or the machine's role.  HDFS needs the
+    native client library libhdfs and the Hadoop jars in CLASSPATH.
+    """
+    return fs.FileSystem.from_uri(reader_uri(path))
+
+
 class Files(InputPartition):
     """Archive files that one task reads."""
 
@@ -107,7 +126,7 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[Files]:
-        store, root = fs.FileSystem.from_uri(self._path)
+        store, root = file_system(self._path)
         groups, size = [[]], 0
         for info in sorted(store.get_file_info(fs.FileSelector(root, recursive=True)), key=lambda i: i.path):
             if info.type != fs.FileType.File or info.base_name[0] in "._" or not info.size:
@@ -120,7 +139,7 @@ class WarcReader(DataSourceReader):
         return [Files(g) for g in groups]
 
     def read(self, partition: Files) -> Iterator[tuple]:
-        store, _ = fs.FileSystem.from_uri(self._path)
+        store, _ = file_system(self._path)
         for path in partition.paths:
             with store.open_input_file(path) as raw:
                 packed = path.endswith(".gz")

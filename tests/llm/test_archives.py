@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from armscope.llm import warc
 from armscope.llm.warc import archived_pages, page_of, read_archives, write_archives
 from armscope.sources.results import work_folder
 
@@ -36,3 +37,10 @@ def test_every_page_comes_back(spark, data_dir):
     want = {(r.page_id, len((r.html or "").encode()), base64.b32encode(hashlib.sha1((r.html or "").encode()).digest()).decode())
             for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
     assert {tuple(r[:3]) for r in archived_pages(spark, folder).collect()} == want
+
+
+def test_paths_of_sparks_object_stores_are_understood():
+    assert warc.reader_uri("s3a://bucket/a/b") == "s3://bucket/a/b"
+    assert warc.reader_uri("file:/tmp/a") == "file:/tmp/a" and warc.reader_uri("/tmp/a") == "/tmp/a"
+    store, path = warc.file_system("s3a://bucket/a/b?region=eu-west-1")
+    assert store.type_name == "s3" and path == "bucket/a/b"

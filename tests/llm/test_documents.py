@@ -179,6 +179,30 @@ def test_edited_items_are_found_beside_verbatim_copies(spark):
     assert {(r.doc_id, x.item_id) for r in found.collect() for x in r.leaks} == {(i + d, i) for i in range(5) for d in (0, 10)}
 
 
+def test_leaks_equal_an_alignment_of_all_items_with_all_documents(spark):
+    """Made-up items from two words on, copied with words changed evenly or at random, left out and put in."""
+    rng = random.Random(8)
+    word = lambda: rng.choice("the of and to in".split()) if rng.random() < 0.3 else f"w{rng.randrange(3000)}"
+    items = [[word() for _ in range(n)] for n in (1, 2, 2, 3, 4, 5, 6, 8, 11, 15, 16, 22, 30, 45)]
+    texts = [[word() for _ in range(rng.randrange(90))] for _ in range(60)]
+    for item in items:
+        for every in (2, 3, 4):
+            texts.append([word() if k % every == 1 else w for k, w in enumerate(item)])
+        for lost in (0, 0.1, 0.25, 0.4):
+            copy = [w for w in item if rng.random() >= lost]
+            texts.append([x for w in copy for x in ([w, word()] if rng.random() < lost / 2 else [w])])
+    texts = [[word() for _ in range(rng.randrange(40))] + t + [word() for _ in range(rng.randrange(40))] for t in texts]
+    numbers = {w: np.uint64(k + 1) for k, w in enumerate({w for t in texts + items for w in t})}
+    pairs = [(d, i) for d in range(len(texts)) for i in range(len(items)) if texts[d]]
+    aligned = local_alignments([np.array([numbers[w] for w in items[i]]) for _, i in pairs],
+                               [np.array([numbers[w] for w in texts[d]]) for d, _ in pairs])
+    want = {p for p, (equal, *_) in zip(pairs, aligned) if equal >= max(2, benchmark_leaks.MIN_COVERAGE * len(items[p[1]]))}
+    docs = odd_docs(spark, [(d, " ".join(t)) for d, t in enumerate(texts)])
+    found = benchmark_leaks.with_leaks(docs, spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    got = {(r.doc_id, x.item_id) for r in found.collect() for x in r.leaks}
+    assert len(want) > 70 and got == want
+
+
 def test_license_spans(spark):
     text = "some é words\nReleased under the MIT License. more words"
     rows = [(1, text), (2, "a license to write under the sun"), (3, None), (4, "")]
@@ -211,3 +235,30 @@ def test_notices_edited_up_to_the_coverage_limit_are_found(spark):
     found = with_licenses(odd_docs(spark, rows)).collect()
     assert len(found) == len(rows)
     assert [r.text for r in found if r.doc_id not in {x.template for x in r.licenses}] == []
+
+
+def test_field_on_marked_texts_it_has_not_seen():
+    """Made-up numbers and addresses in sentences that differ from the training examples; most are not well-formed."""
+    rng = random.Random(12)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    name = lambda: "".join(rng.choice("abcdefghilmnorstu") for _ in range(rng.randrange(3, 8)))
+    make = {"card": lambda: f"4{digits(3)} {digits(4)} {digits(4)} {digits(4)}", "phone": lambda: f"+{rng.randrange(1, 90)} {digits(3)} {digits(3)} {digits(4)}",
+            "email": lambda: f"{name()}.{name()}@{name()}.example.com", "ip": lambda: ".".join(str(rng.randrange(1, 255)) for _ in range(4))}
+    frames = ["please note {} for later use", "we saw {} in the report today", "the last entry was {}, then nothing"]
+    clean = ["about {} people came on day {}", "chapter {} has {} pages", "it rose by {}.{} percent"]
+    wanted = found = right = 0
+    weights = personal_data.train()
+    for k in range(400):
+        kind = rng.choice(personal_data.KINDS)
+        inner = make[kind]()
+        text = rng.choice(frames).format(inner) if k % 2 else rng.choice(clean).format(rng.randrange(1, 2000), rng.randrange(1, 90))
+        start = text.find(inner)
+        spans, features = personal_data._features(text)
+        (labels,) = personal_data.best_labels([features], *weights)
+        marked = [personal_data.LABELS[n] for n in labels]
+        inside = [m.partition("-")[2] if s >= start >= 0 and e <= start + len(inner) else "" for (s, e), m in zip(spans, marked)]
+        hit = kind in inside
+        wanted += k % 2
+        found += any(m != "O" for m in marked)
+        right += bool(k % 2) and hit
+    assert right >= 0.9 * wanted and right >= 0.9 * found

@@ -3,6 +3,8 @@
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from armscope.llm.tables import stored
 from tests.llm.texts import odd_docs, odd_rows
@@ -10,13 +12,15 @@ from tests.llm.texts import odd_docs, odd_rows
 
 def test_stages_return_the_documents_columns(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
-    for docs in (odd_docs(spark, odd_rows(n=60)), odd_docs(spark, odd_rows(n=60)).limit(0)):
+    own = {name: F.lit("own") for name in ("row", "Leaks", "_row", "_spans")}
+    for docs in (odd_docs(spark, odd_rows(n=60)).withColumns(own), odd_docs(spark, odd_rows(n=60)).limit(0)):
         before = docs.count()
         for name, stage in corpus_pipeline.STAGES:
             columns, docs = docs.columns, stored(stage(spark, docs, root), name)
             assert docs.count() <= before
             if name != corpus_pipeline.STAGES[-1][0]:
                 assert docs.columns == columns
+                assert all(r[c] == "own" for r in docs.collect() for c in own if c in columns)
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark, data_dir):
