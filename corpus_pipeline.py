@@ -23,31 +23,43 @@ from armscope.llm.tables import stored
 from armscope.sources.tables import read_table
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """A column name that docs doesn't have, so that no column of theirs is lost."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on the labelled ones, rejects."""
     weights = trained_on(docs, read_table(spark, root, "labels"))
-    return scored(docs, weights, score="_score").where(F.col("_score") >= THRESHOLD).drop("_score")
+    score = unused(docs, "score")
+    return scored(docs, weights, score=score).where(F.col(score) >= THRESHOLD).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group of near duplicates keep one row: that with the smallest id, or any one where ids are equal or missing."""
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    row = unused(docs, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
     groups = duplicate_groups(numbered.select(place.alias("place"), "text"), "place")
-    others = groups.where("doc_id._row != component_id._row").select("doc_id._row")
-    return numbered.join(stored(others, "near-duplicates"), "_row", "left_anti").select(docs.columns)
+    others = groups.where("doc_id.row != component_id.row").select(F.col("doc_id.row").alias(row))
+    return numbered.join(stored(others, "near-duplicates"), row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold an item of the evaluation benchmark."""
-    found = with_leaks(docs, read_table(spark, root, "benchmark"), leaks="_leaks")
-    return found.where(F.size("_leaks") == 0).drop("_leaks")
+    leaks = unused(docs, "leaks")
+    found = with_leaks(docs, read_table(spark, root, "benchmark"), leaks=leaks)
+    return found.where(F.size(leaks) == 0).drop(leaks)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data by its kind; n_chars, where there is one, follows the new text."""
-    found = with_personal_data(docs, spans="_spans")
-    found = found.withColumn("text", redacted(F.col("text"), F.col("_spans"))).drop("_spans")
+    spans = unused(docs, "spans")
+    found = with_personal_data(docs, spans=spans)
+    found = found.withColumn("text", redacted(F.col("text"), F.col(spans))).drop(spans)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         found = found.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text")).cast(kind))
