@@ -18,7 +18,6 @@ A document finds its place from its rank among the rests of equal length.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -43,25 +42,59 @@ REPEATS = 8
 #: Steps of the least-squares solution.
 STEPS = 500
 #: Words remembered per task before the memory is emptied.
-REMEMBERED_WORDS = 200_000
-_WORD = re.compile(r"[^ \n]+")
+REMEMBERED_WORDS = 400_000
+#: Stands between new words that are encoded together; it should be one token that texts hardly use.
+_BETWEEN = "\x01"
+_MARKS = frozenset(".,;:!?")
 
 
 class WordEncoder:
-    """Token ids of whole texts by a tokenizer that never joins words across blanks, so words are remembered."""
+    """Token ids of whole texts by a tokenizer that never joins words across blanks, so words are remembered.
+
+    New words are encoded together, which is much faster than one by one, and
+    parted again: words of letters only at the tokens that end a word (their
+    names end with `</w>`), others at a rare token put between them.
+    """
 
     def __init__(self, file: str):
         self._library = Tokenizer.from_file(file)
+        vocabulary = self._library.get_vocab()
+        self._last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._between = self._encoded(_BETWEEN)
         self._known: dict[str, bytes] = {}
 
+    def _encoded(self, text: str) -> np.ndarray:
+        return np.array(self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode new words; a mark that ends a word is a token of its own, so such words share the ids of their stem."""
+        ended = [w for w in new if w[-1:] in _MARKS and w[:-1].isalpha()]
+        new = new.difference(ended).union(_MARKS, [w[:-1] for w in ended]).difference(self._known)
+        letters = [w for w in new if w.isalpha()]
+        ids = self._encoded(" ".join(letters))
+        ends = np.flatnonzero(self._last[ids]) + 1
+        self._part(letters, ids, np.append(0, ends[:-1]), ends)
+        others = list(new.difference(letters))
+        ids = self._encoded(f" {_BETWEEN} ".join(others))
+        cuts = np.flatnonzero(ids == self._between[0])
+        self._part(others, ids, np.append(0, cuts + len(self._between)), np.append(cuts, len(ids)))
+        self._known.update([(w, self._known[w[:-1]] + self._known[w[-1]]) for w in ended])
+
+    def _part(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        if len(ends) != len(words):  # letters that normalisation splits, or the rare token in a word
+            self._known.update([(w, self._encoded(w).tobytes()) for w in words])
+            return
+        data = ids.tobytes()
+        self._known.update([(w, data[a:b]) for w, a, b in zip(words, (4 * starts).tolist(), (4 * ends).tolist())])
+
     def ids(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers, without special tokens."""
-        split = [_WORD.findall(t) for t in texts]
+        split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        new = sorted({w for words in split for w in words}.difference(self._known))
-        for word, found in zip(new, self._library.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, "<u4").tobytes()
+        if new := set().union(*split).difference(self._known):
+            self._learn(new)
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 

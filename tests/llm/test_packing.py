@@ -15,7 +15,8 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 def test_every_token_has_one_place(spark):
     # Made-up texts with contractions, marks at word starts, other blanks and the tokenizer's own special tokens.
     rows = odd_rows() + [(500 + i, t) for i, t in enumerate([
-        "It's HE'LL 's don 't x\ty\x1cz", " ̈o é ΣΟΣ İ", "<|endoftext|>a <|startoftext|> b", "1234 a_b --!? \U0001f600"])]
+        "It's HE'LL 's don 't x\ty\x1cz", " ̈o é ΣΟΣ İ", "<|endoftext|>a <|startoftext|> b", "1234 a_b --!? \U0001f600",
+        "\x01 a\x01 b"])]
     library = Tokenizer.from_file(FILE)
     want = sorted(library.encode(t or "", add_special_tokens=False).ids + [1] for _, t in rows)
     pieces = packed(odd_docs(spark, rows), FILE).collect()
