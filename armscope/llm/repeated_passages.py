@@ -6,10 +6,12 @@ so the texts are read as a sparse De Bruijn graph: of the word k-mers in each
 window the one with the smallest hash is an edge, and the stretch of windows
 that share it is the path through that edge.
 
-* Where all paths through an edge are equal, the graph doesn't branch, and the
-  whole path is known to be repeated without looking at its windows.
-* Where they differ, one text goes on differently from another.  Only there the
-  single windows are compared, by the places where they start.
+* A join with what all texts hold at an edge tells whether its path branches.
+  Paths that never branch, and always follow one another, are compacted into
+  one long path, which stands in several places as a whole.
+* Where texts go on differently, the single windows are candidates.
+* The graph only knows hashes.  Every candidate is read again at its place in
+  the source text, and counts as repeated if the same words stand elsewhere.
 
 Equal windows always share their edge, so none is missed.
 """
@@ -21,7 +23,8 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armscope.llm.tables import stored
@@ -30,6 +33,13 @@ from armscope.sources.tables import read_table
 
 WINDOW = 35
 KMER = 8
+#: A text is known by 128 bits, as two hashes with different seeds.
+TEXT = ["text_key", "text_check"]
+
+
+def text_keys(text: str) -> list[Column]:
+    """The columns TEXT of a text column."""
+    return [F.xxhash64(text).alias(TEXT[0]), F.xxhash64(F.lit(1), text).alias(TEXT[1])]
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -42,15 +52,17 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def paths(found: Words, window: int, kmer: int) -> tuple[np.ndarray, ...]:
-    """Edges of all texts: text, edge hash, path hash, first and last window (word numbers), times seen.
+def edges(found: Words, window: int, kmer: int) -> dict[str, np.ndarray]:
+    """Edges of all texts, in order: the text's number and the columns of EDGES.
 
-    An edge that recurs within its own windows is seen twice, as the windows
-    may equal each other.
+    before and after are the neighbouring edges (0: the text begins or ends),
+    path is the hash of all words in the edge's windows, first and last are the
+    windows' first words.  An edge that recurs within its own windows is seen
+    twice, as the windows may equal each other.
     """
     width = window - kmer + 1
     if len(found.hashes) < window:
-        return (np.zeros(0, np.int64),) * 6
+        return {"text": np.zeros(0, np.int64)}
     spans = Spans(found.hashes)
     places = np.arange(len(found.hashes) - kmer + 1)
     hashes = spans.hashes(places, places + kmer)
@@ -71,69 +83,112 @@ def paths(found: Words, window: int, kmer: int) -> tuple[np.ndarray, ...]:
         again |= padded[edge + k] == hashes[edge]
     path = spans.hashes(first, end + window)
     begin = found.bounds[text]
-    return text, hashes[edge], path, first - begin, end - begin, 1 + again
+    name = hashes[edge].view(np.int64)
+    same = text[1:] == text[:-1]
+    return {"text": text, "edge": name, "before": np.append(0, np.where(same, name[:-1], 0)),
+            "after": np.append(np.where(same, name[1:], 0), 0), "path": path.view(np.int64),
+            "first": (first - begin).astype(np.int32), "last": (end - begin).astype(np.int32),
+            "times": (1 + again).astype(np.int32)}
 
 
-def _rows(columns: dict[str, pa.Array]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+EDGES = "edge long, before long, after long, path long, first int, last int, times int"
+_KEYS = "text_key long, text_check long"
 
 
-def _signed(hashes: np.ndarray) -> pa.Array:
-    return pa.array(hashes.view(np.int64))
+def _rows(columns: dict[str, pa.Array | np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns.values()],
+                                      list(columns))
 
 
-def _with_repeats(rows: DataFrame, key: str, *kept) -> DataFrame:
-    """Rows whose key stands in several rows, with further aggregates of the key's rows.
-
-    Keys are counted before rows move to their key's other rows, and a key with
-    very many rows can be split between tasks.
-    """
-    groups = stored(rows.groupBy(key).agg(F.sum("times").alias("n"), *kept).where("n > 1").drop("n"), "repeated-keys")
-    return rows.drop("times").join(groups, key).drop(key)
+def _keys(batch: pa.RecordBatch, text: np.ndarray) -> dict[str, pa.Array]:
+    """The columns TEXT for rows that come from the given texts of the batch."""
+    return {k: batch.column(k).take(pa.array(text)) for k in TEXT}
 
 
-def repeated_spans(texts: DataFrame, window: int = WINDOW, kmer: int = KMER) -> DataFrame:
-    """For each text_key the word spans (start, end) that windows occurring elsewhere cover.
+def repeated_paths(texts: DataFrame, window: int = WINDOW, kmer: int = KMER) -> DataFrame:
+    """For each text the paths (TEXT, paths) whose edge occurs more than once, in order.
 
-    texts: columns text_key and text, a row for every place where a text stands.
+    texts: columns TEXT and text, a row for every place where a text stands.
+    A path has its first and last window, whether it is branching, and whether
+    every place of it has the same edge before it (one_before) and after it.
     """
-    def find_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            text, edge, path, first, last, times = paths(words(batch.column(1)), window, kmer)
+            found = edges(words(batch.column("text")), window, kmer)
+            text = found.pop("text")
             if len(text):
-                yield _rows({"text_key": batch.column(0).take(pa.array(text)), "edge": _signed(edge),
-                             "path": _signed(path), "first": pa.array(first, pa.int32()),
-                             "last": pa.array(last, pa.int32()), "times": pa.array(times, pa.int32())})
+                yield _rows(_keys(batch, text) | found)
 
-    edges = stored(texts.mapInArrow(
-        find_paths, "text_key long, edge long, path long, first int, last int, times int"), "edges")
-    branching = (F.min("path") != F.max("path")) | (F.max("times") > 1)
-    repeated = stored(_with_repeats(edges, "edge", branching.alias("branching"))
-                      .select("text_key", "first", "last", "branching"), "repeated-paths")
+    found = stored(texts.mapInArrow(find_edges, f"{_KEYS}, {EDGES}"), "edges")
+    one = lambda c: F.min(c) == F.max(c)
+    # Edges are counted before rows move to their edge's other rows, and an edge with very many rows can be
+    # split between tasks.
+    shared = stored(found.groupBy("edge").agg(
+        F.sum("times").alias("n"), (~one("path") | (F.max("times") > 1)).alias("branching"),
+        one("before").alias("one_before"), one("after").alias("one_after")).where("n > 1").drop("n"), "shared-edges")
+    path = F.struct("first", "last", "branching", "one_before", "one_after")
+    return (found.select(*TEXT, "edge", "first", "last").join(shared, "edge")
+            .groupBy(*TEXT).agg(F.sort_array(F.collect_set(path)).alias("paths")))
 
-    def hash_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def compacted(text: np.ndarray, first: np.ndarray, last: np.ndarray, branching: np.ndarray, one_before: np.ndarray,
+              one_after: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, first and last window of each longest run of paths that stand together wherever they stand.
+
+    Branching paths are left out.
+    """
+    joined = ((text[1:] == text[:-1]) & (first[1:] == last[:-1] + 1) & ~branching[1:] & ~branching[:-1]
+              & one_before[1:] & one_after[:-1])
+    begin = np.flatnonzero(np.append(True, ~joined)[:len(text)])
+    end = np.append(begin[1:], len(text))[:len(begin)] - 1
+    plain = ~branching[begin]
+    begin, end = begin[plain], end[plain]
+    return text[begin], first[begin], last[end]
+
+
+def word_digests(found: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Two whole numbers for the words in each range, from the words' bytes with one blank between them."""
+    sizes = found.ends - found.starts
+    offsets = np.append(0, np.cumsum(sizes + 1))
+    joined = np.full(offsets[-1], 32, np.uint8)
+    shift = np.repeat(found.starts - offsets[:-1], sizes)
+    target = np.arange(len(shift)) + np.repeat(np.arange(len(sizes)), sizes)
+    joined[target] = found.data[target + shift]
+    view = memoryview(joined)
+    digests = b"".join([xxhash.xxh3_128_digest(view[a:b])
+                        for a, b in zip(offsets[starts].tolist(), (offsets[ends] - 1).tolist())])
+    return np.frombuffer(digests, np.int64).reshape(-1, 2)
+
+
+def verified_spans(texts: DataFrame, paths: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The word spans (TEXT, start, end) of the given paths whose words stand in more than one place.
+
+    Reads each span at its place in the source: compacted paths as a whole,
+    branching ones window by window.
+    """
+    def read_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = words(batch.column(1))
-            ranges = batch.column(2)
-            n = np.diff(ranges.offsets.to_numpy())
-            pairs = ranges.flatten()
-            first, last = pairs.field(0).to_numpy(), pairs.field(1).to_numpy()
-            text, size = np.repeat(np.arange(batch.num_rows), n), last - first + 1
-            text, begin = np.repeat(text, size), np.repeat(first - np.cumsum(size) + size, size)
-            start = begin + np.arange(size.sum())
-            at = found.bounds[text] + start
-            yield _rows({"text_key": batch.column(0).take(pa.array(text)), "start": pa.array(start, pa.int32()),
-                         "window": _signed(Spans(found.hashes).hashes(at, at + window)),
-                         "times": pa.array(np.ones(len(at)), pa.int32())})
-
-    ranges = stored(repeated.where("branching").groupBy("text_key")
-                    .agg(F.collect_set(F.struct("first", "last")).alias("ranges")), "branching-paths")
-    windows = stored(texts.join(ranges, "text_key").select("text_key", "text", "ranges")
-                     .mapInArrow(hash_windows, "text_key long, start int, window long, times int"), "windows")
-    single = _with_repeats(windows, "window").select("text_key", "start", (F.col("start") + window).alias("end"))
-    whole = repeated.where("not branching").select(
-        "text_key", F.col("first").alias("start"), (F.col("last") + window).alias("end"))
-    return whole.unionByName(single)
+            found = words(batch.column("text"))
+            lists = batch.column("paths")
+            text = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
+            first, last, branching, one_before, one_after = (
+                c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
+            whole, start, end = compacted(text, first, last, branching, one_before, one_after)
+            text, first, size = text[branching], first[branching], (last - first + 1)[branching]
+            single = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+            text = np.append(whole, np.repeat(text, size))
+            start, end = np.append(start, single), np.append(end, single) + window
+            begin = found.bounds[text]
+            digests = word_digests(found, begin + start, begin + end)
+            yield _rows(_keys(batch, text) | {
+                "start": start.astype(np.int32), "end": end.astype(np.int32),
+                "words_key": np.ascontiguousarray(digests[:, 0]), "words_check": np.ascontiguousarray(digests[:, 1])})
+
+    spans = stored(texts.join(paths, TEXT).select(*TEXT, "text", "paths").mapInArrow(
+        read_places, f"{_KEYS}, start int, end int, words_key long, words_check long"), "spans")
+    same = ["words_key", "words_check"]
+    repeated = stored(spans.groupBy(*same).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-words")
+    return spans.join(repeated, same).select(*TEXT, "start", "end")
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -145,8 +200,10 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shorter than a window keeps them all.
     """
     rows = docs.select(docs[doc_id].alias("doc_id"), F.coalesce(docs[text], F.lit("")).alias("text"))
-    rows = rows.withColumn("text_key", F.xxhash64("text"))
-    spans = stored(repeated_spans(rows.select("text_key", "text"), window).groupBy("text_key")
+    rows = rows.select("*", *text_keys("text"))
+    texts = rows.select(*TEXT, "text")
+    paths = stored(repeated_paths(texts, window), "repeated-paths")
+    spans = stored(verified_spans(texts, paths, window).groupBy(*TEXT)
                    .agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +232,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     empty = F.array().cast("array<struct<start:int,end:int>>")
-    return (rows.join(spans, "text_key", "left").select("doc_id", "text", F.coalesce("spans", empty).alias("spans"))
+    return (rows.join(spans, TEXT, "left").select("doc_id", "text", F.coalesce("spans", empty).alias("spans"))
             .mapInArrow(remove, f"doc_id {kind}, n_words long, n_removed long, kept_text string"))
 
 

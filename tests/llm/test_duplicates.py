@@ -10,7 +10,7 @@ from armscope.llm import near_duplicates
 from armscope.llm.components import components
 from armscope.llm.count_tree import CountTree, count_vectors
 from armscope.llm.near_duplicates import duplicate_groups
-from armscope.llm.repeated_passages import without_repeats
+from armscope.llm.repeated_passages import compacted, repeated_paths, text_keys, verified_spans, without_repeats
 from tests.llm.texts import WORD, odd_docs, odd_rows
 
 
@@ -86,6 +86,32 @@ def test_repeated_passages_equal_brute_force(spark, window):
     assert Counter(map(tuple, without_repeats(odd_docs(spark, rows), window=window).collect())) == _removed(rows, window)
 
 
+def test_paths_that_always_follow_one_another_become_one(spark):
+    """Two texts share 300 words, between words of their own: one span of the source covers them all."""
+    shared = [f"s{k}" for k in range(300)]
+    rows = [(d, " ".join([f"{d}a{k}" for k in range(40)] + shared + [f"{d}b{k}" for k in range(40)])) for d in range(2)]
+    texts = spark.createDataFrame(rows, "id int, text string").select(*text_keys("text"), "text")
+    paths = repeated_paths(texts)
+    columns = [np.array(c) for c in zip(*paths.first().paths)]
+    assert len(columns[0]) > 5
+    _, first, last = compacted(np.zeros(len(columns[0]), int), *columns)
+    assert len(first) == 1 and 0 < last[0] - first[0] < 300
+    spans = {(r.start, r.end) for r in verified_spans(texts, paths).collect()}
+    assert (first[0], last[0] + 35) in spans and min(spans)[0] == 40 and max(b for _, b in spans) == 340
+
+
+def test_paths_count_only_if_the_source_holds_the_same_words(spark):
+    """The made-up paths claim that all three texts repeat each other, as equal hashes would; two do."""
+    texts = [" ".join(f"{x}{k}" for k in range(50)) for x in "aab"]
+    texts[1] = texts[1].replace(" ", " \n")
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(*text_keys("text"), "text")
+    for branching in (False, True):
+        path = f"array(named_struct('first', 3, 'last', 10, 'branching', {branching}, 'one_before', true, 'one_after', true))"
+        found = verified_spans(rows, rows.selectExpr("text_key", "text_check", f"{path} as paths"))
+        same = {r.text_key for r in rows.where("text like 'a%'").collect()}
+        assert {r.text_key for r in found.collect()} == same and found.count() == (16 if branching else 2)
+
+
 def test_empty_tables(spark):
     docs = odd_docs(spark, odd_rows()).limit(0)
     assert duplicate_groups(docs).count() == 0
