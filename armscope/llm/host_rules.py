@@ -5,14 +5,17 @@ row, so measuring a text needs no shuffle, and only one small row per document
 takes part in the host statistics.
 
 A host with few documents can fail a rule on all of them by chance.  Its
-failure rate is therefore shrunk towards the rate usual among hosts, with a
-beta prior whose mean and strength are estimated from all hosts.  A host whose
-shrunken rate exceeds a limit for any rule is rejected with all its documents.
+failure rate is therefore shrunk towards the rate usual among the other hosts,
+with a beta prior whose mean and strength are estimated from them.  A host whose
+shrunken rate certainly lies far above that prior for any rule is rejected with
+all its documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +29,15 @@ MAX_REPEAT_PERCENT = 50
 #: Further rules that only count against hosts: symbols per 100 word characters, repeated lines per 100 lines.
 MAX_SYMBOL_PERCENT = 10
 MAX_DUP_LINE_PERCENT = 50
-#: A host is rejected when it is likely to fail a rule on more than this share of its documents.
+#: A host is rejected when its shrunken failure rate, less CERTAINTY standard errors, lies more than HOST_DEVIATIONS
+#: standard deviations above the other hosts' mean.
+#: The limit is never below MIN_HOST_RATE, as most documents of such a host are good, nor above MAX_HOST_RATE.
+HOST_DEVIATIONS = 3
+CERTAINTY = 2
+MIN_HOST_RATE = 0.2
 MAX_HOST_RATE = 0.6
+#: From this many documents on, hosts count alike in the prior; smaller ones count by their documents.
+FULL_HOST = 50
 RULES = ("short", "repetitive", "symbols", "dup_lines")
 
 
@@ -92,25 +102,45 @@ def document_measures(docs: DataFrame, text: str = "text") -> list[Column]:
 
 
 def host_verdicts(measured: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFrame:
-    """One row per host: documents, and for each rule the failures and the shrunken failure rate.
+    """One row per host: documents, and for each rule the failures, the shrunken failure rate and its limit.
 
     The prior of a rule is the beta distribution with the mean and variance of
-    the hosts' rates.  With one host, or hosts that all have the same rate, it
-    weighs as much as one document.
+    the other hosts' rates, less the variance that chance alone gives hosts of
+    their sizes.  Where nothing is left of it the hosts are alike, and the prior
+    weighs as much as an average host.  With fewer than three hosts it weighs as
+    much as one document, and the limit is max_rate.
     """
     hosts = (measured.where(F.col("host").isNotNull()).groupBy("host")
              .agg(F.count(F.lit(1)).alias("n_docs"),
                   *[F.sum(F.col(f"failed_{r}").cast("long")).alias(f"n_{r}") for r in RULES]))
-    rate = {r: F.col(f"n_{r}") / F.col("n_docs") for r in RULES}
-    prior = hosts.agg(F.struct(*[F.avg(rate[r]).alias(f"mean_{r}") for r in RULES],
-                               *[F.var_samp(rate[r]).alias(f"var_{r}") for r in RULES]).alias("p")).scalar()
-    hosts = hosts.withColumn("_p", prior)
+    size = F.col("n_docs")
+    part = F.least(size, F.lit(FULL_HOST)) / FULL_HOST
+    rate = {r: F.col(f"n_{r}") / size for r in RULES}
+    totals = hosts.agg(F.struct(
+        F.count(F.lit(1)).alias("hosts"), F.sum("n_docs").alias("docs"), F.sum(part).alias("parts"),
+        F.sum(part / size).alias("chance"), *[F.sum(part * rate[r]).alias(f"sum_{r}") for r in RULES],
+        *[F.sum(part * rate[r] * rate[r]).alias(f"squares_{r}") for r in RULES]).alias("t")).scalar()
+    hosts = hosts.withColumn("_t", totals)
+    others, parts = F.col("_t.hosts") - 1, F.col("_t.parts") - part
     for r in RULES:
-        mean, var = F.col(f"_p.mean_{r}"), F.col(f"_p.var_{r}")
-        weight = F.greatest(F.lit(1.0), F.coalesce(F.when(var > 0, mean * (1 - mean) / var - 1), F.lit(1.0)))
-        hosts = hosts.withColumn(f"rate_{r}", (F.col(f"n_{r}") + weight * mean) / (F.col("n_docs") + weight))
-    return (hosts.drop("_p")
-            .withColumn("host_kept", F.greatest(*[F.col(f"rate_{r}") for r in RULES]) <= max_rate))
+        mean = F.when(others > 0, (F.col(f"_t.sum_{r}") - part * rate[r]) / parts).otherwise(rate[r])
+        squares = (F.col(f"_t.squares_{r}") - part * rate[r] * rate[r]) / parts
+        chance = mean * (1 - mean) * (F.col("_t.chance") - part / size) / parts
+        spread = F.when(others > 1, F.greatest(
+            F.lit(0.0), (squares - mean * mean) * others / (others - 1) - chance))
+        hosts = hosts.withColumn("_mean", mean).withColumn("_spread", spread)
+        mean, spread = F.col("_mean"), F.col("_spread")
+        average = (F.col("_t.docs") - size) / others
+        weight = F.when(spread > 0, F.least(average, mean * (1 - mean) / spread - 1)).when(spread == 0, average)
+        weight = F.greatest(F.lit(1.0), weight)  # also where there is no spread
+        limit = F.greatest(F.lit(MIN_HOST_RATE), mean + HOST_DEVIATIONS * F.sqrt(spread))
+        shrunken = F.least(F.lit(1.0), F.greatest(F.lit(0.0), (F.col(f"n_{r}") + weight * mean) / (size + weight)))
+        hosts = hosts.withColumn(f"rate_{r}", shrunken)
+        error = F.sqrt(F.col(f"rate_{r}") * (1 - F.col(f"rate_{r}")) / (size + weight + 1))
+        hosts = (hosts.withColumn(f"limit_{r}", F.when(spread.isNull(), max_rate).otherwise(F.least(F.lit(max_rate), limit)))
+                 .withColumn(f"kept_{r}", F.col(f"rate_{r}") - CERTAINTY * error <= F.col(f"limit_{r}")))
+    return (hosts.withColumn("host_kept", reduce(and_, [F.col(f"kept_{r}") for r in RULES]))
+            .drop("_t", "_mean", "_spread", *[f"kept_{r}" for r in RULES]))
 
 
 def host_filtered(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",

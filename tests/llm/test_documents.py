@@ -12,7 +12,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from armscope.llm import benchmark_leaks, personal_data, quality
 from armscope.llm.alignment import local_alignments
-from armscope.llm.host_rules import SYMBOLS, host_filtered
+from armscope.llm.host_rules import RULES, SYMBOLS, host_filtered, host_verdicts
 from armscope.llm.licenses import MIN_COVERAGE, TEMPLATES, with_licenses
 from armscope.llm.pieces import Normalizer, encoded
 from armscope.llm.shards import sharded
@@ -75,6 +75,33 @@ def test_host_rules_measure_texts_exactly_and_reject_failing_hosts(spark):
     assert kept == set(range(42, 400))
 
 
+def _verdicts(spark, hosts):
+    """Verdicts on made-up hosts, given as name: (documents, how many are too short)."""
+    rows = [(h, k < bad) for h, (n, bad) in hosts.items() for k in range(n)]
+    docs = spark.createDataFrame(rows, "host string, failed_short boolean")
+    return {r.host: r for r in host_verdicts(docs.selectExpr("*", *[f"false as failed_{r}" for r in RULES[1:]])).collect()}
+
+
+def test_hosts_are_judged_against_the_others(spark):
+    usual = {f"h{k}": (200, 4 + k % 3) for k in range(12)}
+    found = _verdicts(spark, usual | {"bad": (300, 120), "new": (3, 3), "large": (4000, 100)})
+    assert {h for h, r in found.items() if not r.host_kept} == {"bad"}
+
+    hosts = {"a": (10, 1), "b": (40, 20), "c": (100, 10), "d": (50, 45)}
+    rates, parts, sizes = np.array([0.1, 0.5, 0.1]), [0.2, 0.8, 1], np.array([10, 40, 100])  # of the others of d
+    mean = np.average(rates, weights=parts)
+    spread = np.average((rates - mean) ** 2, weights=parts) * 3 / 2 - mean * (1 - mean) * np.average(1 / sizes, weights=parts)
+    weight = max(1, min(50, mean * (1 - mean) / spread - 1))
+    found = _verdicts(spark, hosts)["d"]
+    assert found.rate_short == pytest.approx((45 + weight * mean) / (50 + weight))
+    assert found.limit_short == pytest.approx(min(0.6, mean + 3 * spread ** 0.5))
+    assert not found.host_kept and found.limit_symbols == 0.2
+
+    assert {h: r.host_kept for h, r in _verdicts(spark, {"only": (9, 9)}).items()} == {"only": False}
+    assert {h: r.host_kept for h, r in _verdicts(spark, {"one": (9, 0), "two": (9, 5)}).items()} == {"one": True, "two": True}
+    assert _verdicts(spark, {}) == {}
+
+
 # Addresses and numbers below are made up for the test.
 def test_patterns_equal_their_plain_expressions():
     def plain(t):
