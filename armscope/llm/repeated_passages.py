@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armscope.llm.tables import stored
+from armscope.llm.tables import stored, temporary
 from armscope.llm.words import Spans, Words, slices, words
 from armscope.sources.tables import read_table
 
@@ -55,9 +55,8 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 def edges(found: Words, window: int, kmer: int) -> dict[str, np.ndarray]:
     """Edges of all texts, in order: the text's number and the columns of EDGES.
 
-    before and after are the neighbouring edges (0: the text begins or ends),
-    path is the hash of all words in the edge's windows, first and last are the
-    windows' first words.  An edge that recurs within its own windows is seen
+    before is the previous edge (0: the text begins), path is the hash of all
+    words in the edge's windows, first and last are the windows' first words.  An edge that recurs within its own windows is seen
     twice, as the windows may equal each other.
     """
     width = window - kmer + 1
@@ -86,12 +85,11 @@ def edges(found: Words, window: int, kmer: int) -> dict[str, np.ndarray]:
     name = hashes[edge].view(np.int64)
     same = text[1:] == text[:-1]
     return {"text": text, "edge": name, "before": np.append(0, np.where(same, name[:-1], 0)),
-            "after": np.append(np.where(same, name[1:], 0), 0), "path": path.view(np.int64),
-            "first": (first - begin).astype(np.int32), "last": (end - begin).astype(np.int32),
-            "times": (1 + again).astype(np.int32)}
+            "path": path.view(np.int64), "first": (first - begin).astype(np.int32),
+            "last": (end - begin).astype(np.int32), "times": (1 + again).astype(np.int32)}
 
 
-EDGES = "edge long, before long, after long, path long, first int, last int, times int"
+EDGES = "edge long, before long, path long, first int, last int, times int"
 _KEYS = "text_key long, text_check long"
 
 
@@ -109,8 +107,8 @@ def repeated_paths(texts: DataFrame, window: int = WINDOW, kmer: int = KMER) ->
     """For each text the paths (TEXT, paths) whose edge occurs more than once, in order.
 
     texts: columns TEXT and text, a row for every place where a text stands.
-    A path has its first and last window, whether it is branching, and whether
-    every place of it has the same edge before it (one_before) and after it.
+    A path has its first and last window, whether it is branching, in how many
+    places it stands, and whether all of them have the same edge before it.
     """
     def find_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -119,26 +117,28 @@ def repeated_paths(texts: DataFrame, window: int = WINDOW, kmer: int = KMER) ->
             if len(text):
                 yield _rows(_keys(batch, text) | found)
 
-    found = stored(texts.mapInArrow(find_edges, f"{_KEYS}, {EDGES}"), "edges")
     one = lambda c: F.min(c) == F.max(c)
-    # Edges are counted before rows move to their edge's other rows, and an edge with very many rows can be
-    # split between tasks.
-    shared = stored(found.groupBy("edge").agg(
-        F.sum("times").alias("n"), (~one("path") | (F.max("times") > 1)).alias("branching"),
-        one("before").alias("one_before"), one("after").alias("one_after")).where("n > 1").drop("n"), "shared-edges")
-    path = F.struct("first", "last", "branching", "one_before", "one_after")
-    return (found.select(*TEXT, "edge", "first", "last").join(shared, "edge")
-            .groupBy(*TEXT).agg(F.sort_array(F.collect_set(path)).alias("paths")))
+    with temporary(texts.mapInArrow(find_edges, f"{_KEYS}, {EDGES}"), "edges") as found:
+        # Edges are counted before rows move to their edge's other rows, and an edge with very many rows can be
+        # split between tasks.
+        shared = found.groupBy("edge").agg(
+            F.sum("times").alias("places"), (~one("path") | (F.max("times") > 1)).alias("branching"),
+            one("before").alias("one_before")).where("places > 1")
+        with temporary(shared, "shared-edges") as shared:
+            path = F.struct("first", "last", "branching", "one_before", "places")
+            return stored(found.select(*TEXT, "edge", "first", "last").join(shared, "edge")
+                          .groupBy(*TEXT).agg(F.sort_array(F.collect_set(path)).alias("paths")), "repeated-paths")
 
 
 def compacted(text: np.ndarray, first: np.ndarray, last: np.ndarray, branching: np.ndarray, one_before: np.ndarray,
-              one_after: np.ndarray) -> tuple[np.ndarray, ...]:
+              places: np.ndarray) -> tuple[np.ndarray, ...]:
     """Text, first and last window of each longest run of paths that stand together wherever they stand.
 
-    Branching paths are left out.
+    If all places of a path follow the same one, and that stands in no more
+    places, neither occurs without the other.  Branching paths are left out.
     """
     joined = ((text[1:] == text[:-1]) & (first[1:] == last[:-1] + 1) & ~branching[1:] & ~branching[:-1]
-              & one_before[1:] & one_after[:-1])
+              & one_before[1:] & (places[1:] == places[:-1]))
     begin = np.flatnonzero(np.append(True, ~joined)[:len(text)])
     end = np.append(begin[1:], len(text))[:len(begin)] - 1
     plain = ~branching[begin]
@@ -161,7 +161,7 @@ def word_digests(found: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 
 
 def verified_spans(texts: DataFrame, paths: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The word spans (TEXT, start, end) of the given paths whose words stand in more than one place.
+    """For each text the word spans (TEXT, spans) of its paths whose words stand in more than one place.
 
     Reads each span at its place in the source: compacted paths as a whole,
     branching ones window by window.
@@ -171,9 +171,9 @@ def verified_spans(texts: DataFrame, paths: DataFrame, window: int = WINDOW) ->
             found = words(batch.column("text"))
             lists = batch.column("paths")
             text = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
-            first, last, branching, one_before, one_after = (
+            first, last, branching, one_before, places = (
                 c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
-            whole, start, end = compacted(text, first, last, branching, one_before, one_after)
+            whole, start, end = compacted(text, first, last, branching, one_before, places)
             text, first, size = text[branching], first[branching], (last - first + 1)[branching]
             single = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
             text = np.append(whole, np.repeat(text, size))
@@ -184,11 +184,14 @@ def verified_spans(texts: DataFrame, paths: DataFrame, window: int = WINDOW) ->
                 "start": start.astype(np.int32), "end": end.astype(np.int32),
                 "words_key": np.ascontiguousarray(digests[:, 0]), "words_check": np.ascontiguousarray(digests[:, 1])})
 
-    spans = stored(texts.join(paths, TEXT).select(*TEXT, "text", "paths").mapInArrow(
-        read_places, f"{_KEYS}, start int, end int, words_key long, words_check long"), "spans")
+    spans = texts.join(paths, TEXT).select(*TEXT, "text", "paths").mapInArrow(
+        read_places, f"{_KEYS}, start int, end int, words_key long, words_check long")
     same = ["words_key", "words_check"]
-    repeated = stored(spans.groupBy(*same).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-words")
-    return spans.join(repeated, same).select(*TEXT, "start", "end")
+    with temporary(spans, "spans") as spans:
+        repeated = spans.groupBy(*same).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+        with temporary(repeated, "repeated-words") as repeated:
+            return stored(spans.join(repeated, same).groupBy(*TEXT)
+                          .agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -202,9 +205,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = docs.select(docs[doc_id].alias("doc_id"), F.coalesce(docs[text], F.lit("")).alias("text"))
     rows = rows.select("*", *text_keys("text"))
     texts = rows.select(*TEXT, "text")
-    paths = stored(repeated_paths(texts, window), "repeated-paths")
-    spans = stored(verified_spans(texts, paths, window).groupBy(*TEXT)
-                   .agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
+    spans = verified_spans(texts, repeated_paths(texts, window), window)
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

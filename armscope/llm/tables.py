@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from armscope.sources.results import work_folder
@@ -16,3 +19,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = work_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """Like stored, for a table that only the block needs: its new folder is removed when the block ends.
+
+    Results of the block must be written before it ends, as stored does.
+    """
+    spark = df.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(work_folder(spark, job))
+    try:
+        df.write.parquet(folder.toString())
+        yield spark.read.schema(df.schema).parquet(folder.toString())
+    finally:
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

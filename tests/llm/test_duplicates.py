@@ -96,7 +96,7 @@ def test_paths_that_always_follow_one_another_become_one(spark):
     assert len(columns[0]) > 5
     _, first, last = compacted(np.zeros(len(columns[0]), int), *columns)
     assert len(first) == 1 and 0 < last[0] - first[0] < 300
-    spans = {(r.start, r.end) for r in verified_spans(texts, paths).collect()}
+    spans = {tuple(s) for r in verified_spans(texts, paths).collect() for s in r.spans}
     assert (first[0], last[0] + 35) in spans and min(spans)[0] == 40 and max(b for _, b in spans) == 340
 
 
@@ -106,10 +106,10 @@ def test_paths_count_only_if_the_source_holds_the_same_words(spark):
     texts[1] = texts[1].replace(" ", " \n")
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(*text_keys("text"), "text")
     for branching in (False, True):
-        path = f"array(named_struct('first', 3, 'last', 10, 'branching', {branching}, 'one_before', true, 'one_after', true))"
-        found = verified_spans(rows, rows.selectExpr("text_key", "text_check", f"{path} as paths"))
+        path = f"array(named_struct('first', 3, 'last', 10, 'branching', {branching}, 'one_before', true, 'places', 3L))"
+        found = verified_spans(rows, rows.selectExpr("text_key", "text_check", f"{path} as paths")).collect()
         same = {r.text_key for r in rows.where("text like 'a%'").collect()}
-        assert {r.text_key for r in found.collect()} == same and found.count() == (16 if branching else 2)
+        assert {r.text_key for r in found} == same and {len(r.spans) for r in found} == {8 if branching else 1}
 
 
 def test_empty_tables(spark):
