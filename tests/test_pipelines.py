@@ -1,14 +1,15 @@
 """Jobs that publish, merge, resume or stream must give the same rows as the plain batch jobs."""
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from armscope.operators import metrics
-from armscope.plans import jobs, pipelines, report
-from armscope.sources import logs
-from armscope.sources.results import committed_experiments, publish_experiments, read_published, work_folder
+from armscope.plans import jobs, pipelines, refresh, report
+from armscope.sources import days, logs
+from armscope.sources.results import committed_experiments, publish_experiments, read_published, saved, work_folder
 from armscope.sources.tables import read_table
 from armscope.spec import validated_experiment
 from armscope.streaming import daily as streaming
@@ -46,6 +47,29 @@ def test_late_row_merge_is_exact_for_any_cutoff(spark, sf001):
         assert _rows(jobs.late_row_rate_refresh(spark, sf001, cutoff_ms=cutoff), RATE_COLS) == full
 
 
+def test_late_rows_of_one_day_leave_other_days_unread(spark, sf001):
+    """Late interactions of one day, of sessions without a navigation end: all other days keep their published rows."""
+    exp = validated_experiment(read_table(spark, sf001, "experiments"), jobs.DEFAULT_EXPERIMENT)
+    sessions, interactions = (read_table(spark, sf001, t) for t in ("sessions", "interactions"))
+    ended = sessions.where("unload_reason = 'navigation'").select("session_id")
+    day = exp.first_day + dt.timedelta(days=3)
+    late = interactions.where(F.col("date") == day.isoformat()).join(ended, "session_id", "left_anti").select(interactions.columns)
+    out = work_folder(spark, "one-late-day")
+    for name, rows, load in (("s", sessions, 1), ("i", interactions, 1), ("s", sessions.limit(0), 2), ("i", late, 2)):
+        days.add_load(rows, f"{out}/{name}", load)
+    kept = [days.read_days(spark, f"{out}/{n}", t.schema) for n, t in (("s", sessions), ("i", interactions))]
+    # Made-up numbers stand for the published ones, to tell which rows are computed anew.
+    full = metrics.daily_rates(sessions, interactions.unionByName(late), exp)
+    published = saved(full.withColumn("numerator", F.lit(-1).cast("long")), f"{out}/rates")
+    merged = refresh.refresh_rates_by_day(published, *kept, 2, exp)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f" = {day}") >= 2  # filters on the tables' folders
+    rows = merged.collect()
+    assert {r.day for r in rows if r.numerator != -1} == {day} and len(rows) == full.count()
+    one = F.col("day") == F.lit(day)
+    assert _rows(merged.where(one), RATE_COLS) == _rows(full.where(one), RATE_COLS)
+
+
 def test_resumed_runs_equal_the_all_experiments_report(spark, sf001):
     got = jobs.restartable_experiment_runs(spark, sf001)
     keys = [(r.experiment_id, r.metric) for r in got.collect()]
