@@ -47,23 +47,34 @@ def navigation_only_rows(eligible_sessions: DataFrame, loaded_counts: DataFrame,
 
 
 def client_sessions(eligible_sessions: DataFrame, eligible_interactions: DataFrame, navigation_only: DataFrame | None,
-                    by: dict[str, Column] | None = None) -> DataFrame:
+                    by: dict[str, Column] | None = None, keep=()) -> DataFrame:
     """Distinct sessions per experiment, arm and client: in all (``sessions``) and one column for each metric.
 
-    ``by`` splits the counts by further columns, made from each row of all three
-    inputs.  A client with interactions but no session row there has 0 sessions.
-    Without ``navigation_only`` rows that metric is 0 throughout.
+    ``by`` splits the counts by further columns, made from the columns ``keep``
+    of each row of all three inputs.  A client with interactions but no session
+    row there has 0 sessions.  Without ``navigation_only`` rows that metric is 0
+    throughout.
+
+    Rows are shuffled once, by ARM_KEY, before ``by`` may multiply them; the
+    result is still dealt out that way, so joins on ARM_KEY don't move it again.
     """
     by = by or {}
-    what = [(eligible_sessions, F.lit("sessions")), (eligible_interactions, F.col("event"))]
+    flags = {m: 1 << i for i, m in enumerate(("sessions", *METRICS))}
+    of_event = F.coalesce(*[F.when(F.col("event") == m, F.lit(flag)) for m, flag in flags.items()], F.lit(0))
+    what = [(eligible_sessions, F.lit(flags["sessions"])), (eligible_interactions, of_event)]
     if navigation_only is not None:
-        what.append((navigation_only, F.lit(NAVIGATION_ONLY)))
+        what.append((navigation_only, F.lit(flags[NAVIGATION_ONLY])))
     rows = None
-    for df, metric in what:
-        part = df.where(known_client()).select(*ARM_KEY, *[c.alias(n) for n, c in by.items()], metric.alias("_metric"), "session_id")
+    for df, had in what:
+        part = df.where(known_client()).select(*ARM_KEY, *keep, "session_id", had.alias("_had"))
         rows = part if rows is None else rows.unionByName(part)
-    return (rows.distinct().groupBy(*ARM_KEY, *by)
-            .agg(*[F.count(F.when(F.col("_metric") == m, F.lit(1))).alias(m) for m in ("sessions", *METRICS)]))
+    had = F.bit_or("_had").alias("_had")
+    each = rows.repartition(*ARM_KEY).groupBy(*ARM_KEY, *keep, "session_id").agg(had)
+    if by:
+        each = (each.select(*ARM_KEY, *[c.alias(n) for n, c in by.items()], "session_id", "_had")
+                .groupBy(*ARM_KEY, *by, "session_id").agg(had))
+    return each.groupBy(*ARM_KEY, *by).agg(
+        *[F.count(F.when(F.col("_had").bitwiseAND(F.lit(flag)) > 0, F.lit(1))).alias(m) for m, flag in flags.items()])
 
 
 def rate_estimates(counts: DataFrame, by) -> DataFrame:

@@ -38,7 +38,7 @@ def _counts(sessions, interactions, cohort, extra=(), by=None, navigation: bool
     kept = ["client_id", *extra]
     rows = eligible_sessions(sessions, cohort, kept)
     ended = clients.navigation_only_rows(rows, loaded_interaction_counts(interactions, cohort), kept) if navigation else None
-    return clients.client_sessions(rows, eligible_interactions(interactions, cohort, extra=kept), ended, by)
+    return clients.client_sessions(rows, eligible_interactions(interactions, cohort, extra=kept), ended, by, extra)
 
 
 def _clients(estimates: DataFrame) -> DataFrame:

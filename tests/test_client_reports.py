@@ -5,8 +5,10 @@ import os
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from armscope.functions.distributions import t_quantile, t_two_sided_p
+from armscope.operators import clients
 from armscope.plans import client_reports, jobs
 from tests.plain_telemetry import EVENTS, METRICS, analyses, assert_same, day_of, table
 
@@ -67,6 +69,17 @@ def test_segment_effect_screen(spark, folder):
     assert_same(jobs.segment_effect_screen(spark, folder).collect(), want, 4)
 
 
+def test_segments_do_not_multiply_what_is_shuffled(spark):
+    """Each row moves to its client once, before it counts for several segments."""
+    row = "'e' experiment_id, 'c' client_id, 'exp' arm, 's' session_id, 'CLICK' event, 'DE' country_code, 'de' locale"
+    rows = spark.sql(f"select {row} from range(3)")
+    segment = F.explode(F.array("country_code", "locale"))
+    counts = clients.client_sessions(rows, rows, None, {"segment": segment}, ["country_code", "locale"])
+    above, explode, below = counts._jdf.queryExecution().executedPlan().toString().partition("Generate")
+    assert explode and "Exchange" not in above and below.count("Exchange") == 1
+    assert sorted((r.segment, r.sessions, r.CLICK, r.BLOCK) for r in counts.collect()) == [("DE", 1, 1, 0), ("de", 1, 1, 0)]
+
+
 def test_pre_period_adjusted_report(spark, folder):
     want = []
     for a in analyses(folder):
