@@ -120,12 +120,12 @@ def words(texts: pa.Array, lower: bool = False, symbols: bool = False) -> Words:
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets)
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces of about SLICE_BYTES of text, which bounds a task's memory."""
+def slices(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in pieces of about `size` bytes of text, which bounds a task's memory."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text))
         sizes = np.asarray(pa.compute.binary_length(column).fill_null(0), np.int64)
-        piece = np.cumsum(sizes) // SLICE_BYTES
+        piece = np.cumsum(sizes) // size
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:

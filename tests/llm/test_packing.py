@@ -4,9 +4,10 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from armscope.llm.packing import WINDOW, combinations, packed, plan, repeat_counts
+from armscope.llm.packing import WINDOW, WordEncoder, combinations, packed, plan, repeat_counts
 from tests.llm.texts import odd_docs, odd_rows
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -41,6 +42,22 @@ def test_every_token_has_one_place(spark):
     assert sum(p.length for p in pieces) == sum(map(len, want))
 
 
+def test_words_are_cut_without_changing_ids():
+    # Made-up texts: accents of their own, a capital with a dot, special tokens next to letters and in the wrong case.
+    texts = ["\u0130. \u0130, i", "H\u0331. h\u0331", "x<|endoftext|>. <|ENDOFTEXT|>", "don't!? l'\u00c9t\u00e9, a-b_c\u00bb", "", " \n"]
+    library, encoder = Tokenizer.from_file(FILE), WordEncoder(FILE)
+    want = [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.ids(pa.array([*texts, None])).to_pylist() == [*want, b""]
+    assert encoder.ids(pa.array(["x", *texts])[1:]).to_pylist() == want
+    assert encoder.ids(pa.array([], pa.string())).to_pylist() == []
+
+
+def test_words_are_learned_once_for_all_cases_and_marks():
+    encoder = WordEncoder(FILE)
+    encoder.ids(pa.array(["Tiles, tiles. TILES; (tiles) tiles!", "tiles: Tiles?"]))
+    assert sum("tiles" in w.lower() for w in encoder._known) <= 2
+
+
 def test_no_documents(spark):
     assert packed(spark.createDataFrame([], "doc_id long, text string"), FILE).collect() == []
 
