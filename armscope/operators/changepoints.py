rate_changepoints: hand each series to Python as an Arrow table

Symptom: finding the jumps in 440,000 daily rates took 8645 CPU seconds per input GB, 8173 of them in Python.
Evidence: there are 22,000 series of about 20 days; building a pandas frame for each, sorting and indexing it and turning the result back took several times as long as searching for the cuts.
Fix: the groups are read and returned as Arrow tables, and a series without a jump returns at once. Keys, points in time and NaN values behave as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1185 -> 406 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 87 -> 25 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5906 -> 1470 s, shuffle 2.41 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 346 -> 81 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1178 -> 424 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 90 -> 25 s, peak JVM execution memory of a task 92 -> 92 MB.

@@ -13,10 +13,12 @@ import math
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -60,12 +62,18 @@ def changepoints(observations: DataFrame, by, day: str = "day", value: str = "ra
     daily = (observations.where(F.col(value).isNotNull() & F.col(day).isNotNull()).select(*by, day, value).distinct()
              .groupBy(*by, day).agg(F.avg(value).alias("_value")))
 
-    def jumps(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values(day, ignore_index=True)
-        values = series["_value"].to_numpy(float)
+    kinds = T.StructType([f for f in daily.schema if f.name != "_value"]).add("before_mean", "double").add("after_mean", "double")
+    columns = to_arrow_schema(kinds)
+
+    # Most series are short, so turning each into a pandas frame and back would cost more than cutting it.
+    def jumps(series: pa.Table) -> pa.Table:
+        series = series.sort_by(day)
+        values = series["_value"].to_numpy().astype(float)
         cuts = cut_places(values, price)
-        means = [float(part.mean()) for part in np.split(values, cuts)]
-        return series.loc[cuts, [*by, day]].assign(before_mean=means[:-1], after_mean=means[1:])
+        if not cuts:
+            return columns.empty_table()
+        means = pa.array([float(part.mean()) for part in np.split(values, cuts)])
+        found = series.select([*by, day]).take(cuts)
+        return found.append_column("before_mean", means[:-1]).append_column("after_mean", means[1:]).cast(columns)
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in daily.schema if f.name != "_value")
-    return daily.groupBy(*by).applyInPandas(jumps, f"{kinds}, before_mean double, after_mean double")
+    return daily.groupBy(*by).applyInArrow(jumps, kinds)

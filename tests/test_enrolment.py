@@ -143,6 +143,29 @@ def test_changepoints_by_hand(spark):
     assert [tuple(r) for r in got] == [("a", day[10], pytest.approx(sum(before) / 9), 50.5)]
 
 
+def test_changepoints_of_odd_series(spark):
+    """Made-up series: a null key is a series of its own, a NaN leaves its series uncut, and days may be points in time."""
+    times = [dt.datetime(2016, 10, k, tzinfo=dt.timezone.utc) for k in range(1, 21)]
+    rows = [(s, t, (10.0 if k < 10 else 50.0) + k % 2) for s in (None, "", "nan") for k, t in enumerate(times)]
+    rows += [("nan", times[3], float("nan")), (None, None, 1.0)]
+    table = spark.createDataFrame(rows, "s string, day timestamp, ratio double")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = changepoints(table, ["s"])
+        assert {(r.s, r.day.timestamp(), r.before_mean, r.after_mean) for r in got.collect()} == {
+            (s, times[10].timestamp(), 10.5, 50.5) for s in (None, "")}
+        assert changepoints(table.where("s = 'none'"), ["s"]).collect() == []
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_changepoints_read_series_without_pandas(spark):
+    table = spark.createDataFrame([], "s string, day date, ratio double")
+    plan = changepoints(table, ["s"])._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan
+
+
 def test_rate_changepoints_cover_all_series(spark, folder):
     got = jobs.rate_changepoints(spark, folder)
     assert got.columns == ["analysis_id", "metric", "arm", "day", "before_mean", "after_mean"]
