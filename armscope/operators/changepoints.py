rate_changepoints: work out the deviations of many runs at once

Symptom: with series read as Arrow tables, finding jumps still took 2005 CPU seconds of Python per input GB.
Evidence: most of that was the search for the cuts, which made about twenty small NumPy calls for every day of every series.
Fix: the squared deviations of runs are worked out for 64 run ends in one go; only the choice of the cheapest start is left for each day. The formulas and the rule for equal costs are unchanged, and cuts are equal on all series of the sf0.1 tables and on generated ones of up to 1500 days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1185 -> 406 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 87 -> 25 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5906 -> 1470 s, shuffle 2.41 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 346 -> 81 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1178 -> 424 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 90 -> 25 s, peak JVM execution memory of a task 92 -> 92 MB.

@@ -26,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PRICE = 3.0
 #: Costs this close, relative to the largest involved, are equal.
 EQUAL = 1e-9
+#: Run ends whose deviations are worked out together.
+ENDS = 64
 
 
 def cut_places(values: np.ndarray, price: float = PRICE) -> list[int]:
@@ -39,15 +41,20 @@ def cut_places(values: np.ndarray, price: float = PRICE) -> list[int]:
     sums, squares = np.append(0, np.cumsum(x)), np.append(0, np.cumsum(x * x))
     each = price * math.log(n)
     scale = EQUAL * (1 + squares[-1])
+    # What the best cuts of the first days cost, with one more cut behind them; the first run has none to pay for.
     costs, cuts = np.zeros(n + 1), [()] * (n + 1)
-    costs[0] = -each
-    for end in range(1, n + 1):
-        start = np.arange(end)
-        deviations = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / (end - start)
-        whole = costs[:end] + each + np.maximum(deviations, 0)
-        near = np.flatnonzero(whole <= whole.min() + scale).tolist()
-        best = min(((*cuts[i], i) if i else () for i in near), key=lambda c: (len(c), c))
-        costs[end], cuts[end] = whole.min(), best
+    places = np.arange(n + 1)
+    for first in range(1, n + 1, ENDS):
+        ends = places[first:first + ENDS, None]
+        starts = places[:ends[-1, 0]]
+        # Of the runs from every start to each of these ends; those that would start at their end or later aren't used.
+        deviations = squares[ends] - squares[starts] - (sums[ends] - sums[starts]) ** 2 / np.maximum(ends - starts, 1)
+        for end, own in enumerate(np.maximum(deviations, 0), first):
+            whole = costs[:end] + own[:end]
+            least = whole.min()
+            near = np.flatnonzero(whole <= least + scale).tolist()
+            cuts[end] = min([(*cuts[i], i) if i else () for i in near], key=lambda c: (len(c), c))
+            costs[end] = least + each
     return list(cuts[n])
 
 

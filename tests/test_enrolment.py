@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from armscope.operators import changepoints as changepoint_module
 from armscope.operators.changepoints import changepoints, cut_places
 from armscope.plans import enrolment, jobs
 from armscope.spec import Experiment
@@ -133,6 +134,16 @@ def test_cuts_equal_all_ways_tried():
         assert cut_places(7 * np.array(s, float) + 1000) == c
 
 
+def test_cuts_of_long_series(monkeypatch):
+    """Runs may begin and end in any of the parts in which their deviations are worked out."""
+    lengths = [5, 59, 1, 64, 90, 2, 129]
+    values = np.repeat([0.0, 40, 0, 40, 90, 300, 20], lengths) + np.arange(sum(lengths)) % 2
+    starts = np.cumsum(lengths)[:-1].tolist()
+    for ends in (changepoint_module.ENDS, 1, 7, 1000):
+        monkeypatch.setattr(changepoint_module, "ENDS", ends)
+        assert cut_places(values, price=0.001) == starts
+
+
 def test_changepoints_by_hand(spark):
     """Made-up series: a jump on the 11th, repeated and unordered rows, a missing day, a constant series."""
     day = [dt.date(2016, 10, k) for k in range(1, 21)]
