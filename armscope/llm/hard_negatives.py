op12_hard_negatives: score candidates without copying their vectors first

Symptom: hard negatives of 51,000 vectors took 1418 CPU seconds per input GB, 1258 of them in Python.
Evidence: a profile of one block of anchors spent 88 % of its time on copying the rows to be scored and on looking for their largest component, again for every anchor; on these vectors 98 % of the candidates were scored for each anchor.
Fix: the largest component of each vector is found once, when its block is read, and rows are copied only if fewer than a quarter of a block is to be scored; otherwise the block is multiplied as it stands. The bounds along the spanning tree still decide which candidates are scored, and products too large for floating-point numbers are still exact.
Effect: at 0.6 GB of input CPU 234 -> 196 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 5290 -> 3275 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 237 -> 154 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 223 -> 164 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -56,12 +56,13 @@ def _matrix(values: pa.ListArray) -> np.ndarray:
 
 @dataclass
 class Block:
-    """Vectors with their ids, labels and norms, and the scores that each looks for (anchors only)."""
+    """Vectors with their ids, labels, norms and largest components, and the scores that each looks for (anchors only)."""
 
     ids: np.ndarray
     labels: np.ndarray
     vectors: np.ndarray
     norms: np.ndarray
+    largest: np.ndarray
     sought: list
 
     @classmethod
@@ -69,16 +70,19 @@ class Block:
         batch = pa.ipc.open_stream(packed).read_next_batch()
         vectors = _matrix(batch.column(2))
         return cls(batch.column(0).to_numpy(), batch.column(1).to_numpy(), vectors, np.linalg.norm(vectors, axis=1),
+                   np.maximum(vectors.max(axis=1, initial=0), -vectors.min(axis=1, initial=0)),
                    batch.column(3).to_pylist() if batch.num_columns > 3 else [])
 
 
-def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of the rows of a with b; those beyond 64 bits count as the largest such number."""
-    width = min(a.shape[-1], b.shape[-1])
-    a, b = a[..., :width], b[:width]
-    if width * np.abs(a).max(initial=0) * np.abs(b).max(initial=0) < 1 << 53:
-        return (a @ b).astype(np.int64)
-    exact = [sum(int(x) * int(y) for x, y in zip(row, b)) for row in a]
+def products(candidates: Block, rows: np.ndarray, anchors: Block, row: int) -> np.ndarray:
+    """Exact inner products of an anchor with these rows; those beyond 64 bits count as the largest such number."""
+    width = min(candidates.vectors.shape[1], anchors.vectors.shape[1])
+    vectors, anchor = candidates.vectors[:, :width], anchors.vectors[row, :width]
+    if width * candidates.largest[rows].max(initial=0) * anchors.largest[row] < 1 << 53:
+        # Picking rows out copies them, which takes longer than to multiply them all unless they are few.
+        few = len(rows) < len(vectors) // 4
+        return (vectors[rows] @ anchor if few else (vectors @ anchor)[rows]).astype(np.int64)
+    exact = [sum(int(x) * int(y) for x, y in zip(vector, anchor)) for vector in vectors[rows]]
     return np.array([max(-_LONG, min(_LONG, e)) for e in exact], np.int64)
 
 
@@ -119,7 +123,7 @@ def score_ranges(anchors: Block, tree: list, candidates: Block,
         for a, b in wanted(row):
             meets |= (most >= a) & (least <= b)
         rows = np.flatnonzero(meets)
-        scores = products(candidates.vectors[rows], anchors.vectors[row])
+        scores = products(candidates, rows, anchors, row)
         if row in last_child:
             least[rows] = most[rows] = scores
             low[row], high[row] = least, most

@@ -3,6 +3,8 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,22 @@ def test_equals_plain_version(spark, monkeypatch):
     assert set(got) == plain(rows, lambda i: i % 10 == 0)
 
 
+@pytest.mark.parametrize("picked", [[], [3], [0, 3], range(1, 40), range(40)])
+def test_products_of_few_rows_and_of_most(picked):
+    """Made-up vectors, of which the first is too large for exact floating-point products."""
+    rng = np.random.default_rng(1)
+    vectors = rng.integers(-300, 300, (40, 6)).astype(float)
+    vectors[0] = 2.0 ** 70
+    table = pa.table({"vec_id": range(40), "label": [1] * 40, "embedding": (vectors / module.SCALE).tolist()})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as out:
+        out.write_table(table)
+    block = module.Block.read(sink.getvalue().to_pybytes())
+    exact = [sum(int(x) * int(y) for x, y in zip(vectors[i], vectors[7])) for i in picked]
+    got = module.products(block, np.array(picked, int), block, 7)
+    assert got.tolist() == [max(-(1 << 63) + 1, min((1 << 63) - 1, e)) for e in exact]
+
+
 def test_scores_beyond_64_bits(spark):
     rows = [(10, [1e30, 0.5], 2), (11, [1e30], 2), (12, [1e-20], 1), (13, [-1e30], 1)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
